@@ -2,12 +2,13 @@
 
 from wardbook.functions.buckets import bucket_label, floor_bin
 from wardbook.functions.numeric import percent_of, round2
-from wardbook.functions.parse import parse_datetime_text, parse_decimal_text, parse_loose_date
+from wardbook.functions.parse import day_of, parse_datetime_text, parse_decimal_text, parse_loose_date
 from wardbook.functions.text import blank_to_null, title_case, trim_ws
 
 __all__ = [
     "blank_to_null",
     "bucket_label",
+    "day_of",
     "floor_bin",
     "parse_datetime_text",
     "parse_decimal_text",

@@ -26,23 +26,31 @@ def parse_decimal_text(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
-def parse_datetime_text(c: Column) -> tuple[Column, Column]:
-    """(DATE, seconds after midnight) for ``YYYY-MM-DD[ HH:MM[:SS]]``; nulls otherwise.
+def parse_datetime_text(c: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 (wall clock, no zone) for ``YYYY-MM-DD[ HH:MM[:SS]]``; null otherwise.
 
     Impossible calendar days (``2022-02-30``) and times (``24:00``) are null. No
-    time of day means midnight. The two parts stay separate so that elapsed time
-    is plain arithmetic, independent of the session time zone.
+    time of day means midnight. Working in plain seconds keeps elapsed time
+    simple arithmetic, independent of the session time zone; :func:`day_of`
+    gives back the calendar day.
     """
     shaped = c.rlike(DATETIME_PATTERN)
-    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    # The pattern fixed the shape, so a plain date cast only has to reject
+    # impossible calendar days; it is much cheaper than a formatter.
+    day = F.substring(c, 1, 10).try_cast("date")
     has_time = F.length(c) > 10
     hh = F.substring(c, 12, 2).try_cast("int")
     mi = F.substring(c, 15, 2).try_cast("int")
     ss = F.when(F.length(c) > 16, F.substring(c, 18, 2).try_cast("int")).otherwise(F.lit(0))
     time_ok = ~has_time | ((hh <= 23) & (mi <= 59) & (ss <= 59))
-    ok = shaped & day.isNotNull() & time_ok
-    secs = F.when(has_time, hh * 3600 + mi * 60 + ss).otherwise(F.lit(0))
-    return F.when(ok, day), F.when(ok, secs)
+    secs_of_day = F.when(has_time, hh * 3600 + mi * 60 + ss).otherwise(F.lit(0))
+    epoch = F.unix_date(day).cast("bigint") * 86400 + secs_of_day
+    return F.when(shaped & time_ok, epoch)
+
+
+def day_of(epoch_seconds: Column) -> Column:
+    """Calendar day of a wall-clock seconds value from :func:`parse_datetime_text`."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
 
 
 def parse_loose_date(c: Column) -> Column:

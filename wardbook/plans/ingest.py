@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numeric import percent_of
-from wardbook.functions.parse import parse_datetime_text, parse_decimal_text
+from wardbook.functions.parse import day_of, parse_datetime_text, parse_decimal_text
 from wardbook.functions.text import title_case, trim_ws
 from wardbook.operators.gate import Rule, first_failure
 from wardbook.operators.ranking import sequential_ids
@@ -114,31 +114,36 @@ def condition_dimension(catalog: DataFrame) -> DataFrame:
     )
 
 
+PARSED_FIELDS = (*[f"_{k}" for k in TEXT_FIELDS], "_age", "_billing", "_adm_ts", "_dis_ts")
+
+
 def _parsed(raw: DataFrame, normalise_case: bool) -> DataFrame:
     text = {f: trim_ws(F.col(f)) for f in TEXT_FIELDS.values()}
     if normalise_case:
         for f in TITLE_CASE_FIELDS:
             text[f] = title_case(text[f])
-    adm_day, adm_sec = parse_datetime_text(trim_ws(F.col("date_of_admission")))
-    dis_day, dis_sec = parse_datetime_text(trim_ws(F.col("discharge_date")))
-    return raw.select(
+    values = raw.select(
         *LINEAGE_COLUMNS,
         *KEPT_RAW_COLUMNS,
         *[text[src].alias(f"_{out}") for out, src in TEXT_FIELDS.items()],
         parse_decimal_text(trim_ws(F.col("age"))).alias("_age"),
         parse_decimal_text(trim_ws(F.col("billing_amount"))).alias("_billing"),
-        adm_day.alias("_adm_day"),
-        adm_sec.alias("_adm_sec"),
-        dis_day.alias("_dis_day"),
-        dis_sec.alias("_dis_sec"),
+        parse_datetime_text(trim_ws(F.col("date_of_admission"))).alias("_adm_ts"),
+        parse_datetime_text(trim_ws(F.col("discharge_date"))).alias("_dis_ts"),
     )
+    # Parse once per line. The parsed values pass through a one-row generator,
+    # so filters on them (kept vs rejected, dashboard filters) stay above this
+    # point instead of having the parse expressions copied into them by
+    # predicate pushdown.
+    packed = F.inline(F.array(F.struct(*[F.col(f) for f in PARSED_FIELDS])))
+    return values.select(*LINEAGE_COLUMNS, *KEPT_RAW_COLUMNS, packed)
 
 
 def gate_rules() -> list[Rule]:
     """The ordered rules, over the parsed columns of :func:`tag_lines`."""
     c = F.col
     elapsed = c("_elapsed")
-    required = ["_age", *[f"_{k}" for k in TEXT_FIELDS], "_billing", "_adm_day", "_dis_day"]
+    required = ["_age", *[f"_{k}" for k in TEXT_FIELDS], "_billing", "_adm_ts", "_dis_ts"]
     structural = None
     for r in required:
         structural = c(r).isNull() if structural is None else structural | c(r).isNull()
@@ -156,19 +161,28 @@ def gate_rules() -> list[Rule]:
     ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large intake arrives as many files and row groups and is already read in
+    parallel; a small one may sit in a single row group, and then one task
+    would parse every line. Only then is it dealt round-robin to
+    ``spark.sql.shuffle.partitions`` tasks (capped by the cluster's cores).
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def tag_lines(raw: DataFrame, normalise_case: bool = False) -> DataFrame:
     """Every intake line with its parsed values and ``reason`` (null for a kept line)."""
-    parsed = _parsed(raw, normalise_case)
-    elapsed = F.datediff(F.col("_dis_day"), F.col("_adm_day")).cast("bigint") * SECONDS_PER_DAY + (
-        F.col("_dis_sec") - F.col("_adm_sec")
-    )
-    # Parse once per line. Filters on ``reason`` (kept vs rejected) would otherwise
-    # be pushed below this projection with every parse expression copied into
-    # them, and each line would be parsed twice. Marking the tag nondeterministic
-    # (the partition id is never negative, so the value is unchanged) keeps the
-    # filters above the projection.
-    reason = F.when(F.spark_partition_id() >= 0, first_failure(gate_rules()))
-    return parsed.withColumn("_elapsed", elapsed).withColumn("reason", reason)
+    parsed = _parsed(spread(raw), normalise_case)
+    elapsed = F.col("_dis_ts") - F.col("_adm_ts")
+    return parsed.withColumn("_elapsed", elapsed).withColumn("reason", first_failure(gate_rules()))
 
 
 def _unknown_condition_guard(known: Column, name: Column) -> Column:
@@ -229,8 +243,8 @@ class Gate:
             c("_condition_category").alias("condition_category"),
             c("_hospital_name").alias("hospital_name"),
             c("_insurance_provider").alias("insurance_provider"),
-            c("_adm_day").alias("admission_date"),
-            c("_dis_day").alias("discharge_date"),
+            day_of(c("_adm_ts")).alias("admission_date"),
+            day_of(c("_dis_ts")).alias("discharge_date"),
             F.floor(c("_elapsed") / SECONDS_PER_DAY).cast("int").alias("length_of_stay_days"),
             c("_admission_type").alias("admission_type"),
             c("_billing").alias("billing_amount"),
