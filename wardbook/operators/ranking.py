@@ -96,12 +96,9 @@ def top_k(
             head = df.orderBy(*order).limit(k)
             return head.withColumn(rank_col, F.rank().over(Window.orderBy(F.desc(measure))))
         w = Window.partitionBy(*partition_by).orderBy(*order)
-        return (
-            df.withColumn("_rn", F.row_number().over(w))
-            .withColumn(rank_col, F.rank().over(w))
-            .where(F.col("_rn") <= k)
-            .drop("_rn")
-        )
+        head = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+        by_measure = Window.partitionBy(*partition_by).orderBy(F.desc(measure))
+        return head.withColumn(rank_col, F.rank().over(by_measure))
 
     # Measure of the k-th row (per group): rows at or above it have rank <= k.
     if not partition_by:

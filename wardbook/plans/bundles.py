@@ -47,7 +47,7 @@ def as_rows(blocks: dict[str, DataFrame]) -> DataFrame:
     """All blocks as one table (block, row): each row of a block as a JSON object."""
     out = None
     for name, df in blocks.items():
-        part = df.select(F.lit(name).alias("block"), F.to_json(F.struct(*df.columns)).alias("row"))
+        part = df.select(F.lit(name).alias("block"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
 
