@@ -33,7 +33,7 @@ def exact_quantiles(
     groups = list(partition_by)
     values = df.select(*groups, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     ranked = sequential_ids(values, ["_v"], "_rank", groups)
-    sizes = ranked.groupBy(*groups).agg(F.max("_rank").alias("n"))
+    sizes = ranked.groupBy(*groups).agg(F.max("_rank").alias("n")).where(F.col("n").isNotNull())
     wanted = F.array(*[F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()])
     probe = (
         sizes.select(*groups, "n", F.explode(wanted).alias("_qp"))
@@ -51,9 +51,8 @@ def exact_quantiles(
         .join(hi, [*groups, "_hi"])
         .withColumn("_val", F.col("_x_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_x_hi") - F.col("_x_lo")))
     )
-    return q.groupBy(*groups).agg(
-        F.first("n").alias("n"), *[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k) for k in probs]
-    )
+    # n is constant within a group; grouping by it also yields no row for an empty input.
+    return q.groupBy(*groups, "n").agg(*[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k) for k in probs])
 
 
 def approx_quantiles(
