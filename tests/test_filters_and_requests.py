@@ -11,7 +11,7 @@ from helpers import normalised
 from wardbook import jobs
 from wardbook.plans import dashboard
 from wardbook.plans.filters import DashboardFilters, FilterError
-from wardbook.plans.requests import kpi_per_request, validate_requests
+from wardbook.plans.requests import daily_measures, kpi_per_request, validate_requests
 
 
 def test_parse_trims_ignores_blank_and_unknown_keys():
@@ -72,7 +72,7 @@ def test_kpi_per_request_matches_filtering_each_request(spark, data_root):
     path = f"{data_root}/sf0.001"
     gate = jobs.gate_of(spark, path)
     valid = validate_requests(jobs.read_dashboard_requests(spark, path), gate.dimension, gate.clean)
-    got = {r["request_id"]: tuple(r)[1:] for r in kpi_per_request(valid, gate.clean).collect()}
+    got = {r["request_id"]: tuple(r)[1:] for r in kpi_per_request(valid, daily_measures(gate.clean)).collect()}
     wanted = valid.where("is_valid").collect()
     assert set(got) == {r["request_id"] for r in wanted}
     for r in wanted:
@@ -92,7 +92,7 @@ def test_kpi_per_request_outside_the_data_span(spark, data_root):
         "request_id", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("error"), "start_date",
         "end_date", *[F.lit(None).cast("string").alias(c) for c in ("condition", "admission_type", "insurance_provider", "gender")],
     )
-    got = {r["request_id"]: r for r in kpi_per_request(reqs, gate.clean).collect()}
+    got = {r["request_id"]: r for r in kpi_per_request(reqs, daily_measures(gate.clean)).collect()}
     assert got[1]["total_encounters"] == 0 and got[1]["avg_los_days"] is None and got[1]["min_admission_date"] is None
     assert got[2]["total_encounters"] == 0
     assert got[3]["total_encounters"] == gate.clean.count()

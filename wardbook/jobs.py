@@ -434,14 +434,17 @@ def result_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and normalise every stored dashboard request."""
     gate = gate_of(spark, data_dir)
-    return requests.validate_requests(read_dashboard_requests(spark, data_dir), gate.dimension, gate.clean)
+    insurers = gate.clean.select("insurance_provider").distinct()
+    return requests.validate_requests(read_dashboard_requests(spark, data_dir), gate.dimension, insurers)
 
 
 def kpi_per_filter_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures for every valid request under its own filters."""
     gate = gate_of(spark, data_dir)
-    valid = requests.validate_requests(read_dashboard_requests(spark, data_dir), gate.dimension, gate.clean)
-    return requests.kpi_per_request(valid, gate.clean)
+    daily = requests.daily_measures(gate.clean)
+    insurers = daily.select("insurance_provider").distinct()
+    valid = requests.validate_requests(read_dashboard_requests(spark, data_dir), gate.dimension, insurers)
+    return requests.kpi_per_request(valid, daily)
 
 
 def billing_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,13 @@ from wardbook.operators.aggregates import (
 )
 from wardbook.operators.audit import fk_orphans, missing_columns, null_counts
 from wardbook.operators.gate import Rule, first_failure
-from wardbook.operators.quantiles import approx_quantiles, exact_quantiles, iqr_fences
+from wardbook.operators.quantiles import (
+    approx_quantiles,
+    exact_quantiles,
+    iqr_fences,
+    quantiles_of_ranked,
+    rank_values,
+)
 from wardbook.operators.ranking import sequential_ids, top_k
 from wardbook.operators.trend import period_trend
 
@@ -32,6 +38,8 @@ __all__ = [
     "null_counts",
     "period_trend",
     "pivot_counts",
+    "quantiles_of_ranked",
+    "rank_values",
     "sequential_ids",
     "share_of_total",
     "top_k",

@@ -18,21 +18,21 @@ from pyspark.sql import functions as F
 from wardbook.operators.ranking import sequential_ids
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: Mapping[str, float],
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """One row per group with column ``name`` = quantile ``p`` for each (name, p), and ``n``.
+def rank_values(df: DataFrame, value_col: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Non-null values of ``value_col`` (with every other column) numbered 1..n in ascending order per group.
 
-    Quantile p of the sorted non-null values x0..x(n-1): with h = p(n-1),
-    ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])``. Groups without
-    values are absent (no rows at all for an empty global input).
+    The result is checkpointed (see :func:`sequential_ids`), so quantiles and
+    any later pass over the same values read it instead of recomputing the input.
     """
+    values = df.where(F.col(value_col).isNotNull())
+    return sequential_ids(values, [value_col], "_rank", list(partition_by))
+
+
+def quantiles_of_ranked(
+    ranked: DataFrame, value_col: str, probs: Mapping[str, float], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Quantiles from values ranked by :func:`rank_values`: one row per group, columns ``n`` and each name."""
     groups = list(partition_by)
-    values = df.select(*groups, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    ranked = sequential_ids(values, ["_v"], "_rank", groups)
     sizes = ranked.groupBy(*groups).agg(F.max("_rank").alias("n")).where(F.col("n").isNotNull())
     wanted = F.array(*[F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()])
     probe = (
@@ -43,7 +43,7 @@ def exact_quantiles(
     )
     # Only 2 ranks per quantile per group are fetched from the ranked values.
     ranks = probe.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = ranked.join(ranks, [*groups, "_rank"])
+    picked = ranked.select(*groups, "_rank", F.col(value_col).alias("_v")).join(ranks, [*groups, "_rank"])
     lo = picked.select(*groups, F.col("_rank").alias("_lo"), F.col("_v").alias("_x_lo"))
     hi = picked.select(*groups, F.col("_rank").alias("_hi"), F.col("_v").alias("_x_hi"))
     q = (
@@ -55,6 +55,23 @@ def exact_quantiles(
     return q.groupBy(*groups, "n").agg(*[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k) for k in probs])
 
 
+def exact_quantiles(
+    df: DataFrame,
+    value_col: str,
+    probs: Mapping[str, float],
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group with column ``name`` = quantile ``p`` for each (name, p), and ``n``.
+
+    Quantile p of the sorted non-null values x0..x(n-1): with h = p(n-1),
+    ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])``. Groups without
+    values are absent (no rows at all for an empty global input).
+    """
+    groups = list(partition_by)
+    ranked = rank_values(df.select(*groups, value_col), value_col, groups)
+    return quantiles_of_ranked(ranked, value_col, probs, groups)
+
+
 def approx_quantiles(
     df: DataFrame,
     value_col: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numeric import percent_of, round2
-from wardbook.operators.quantiles import approx_quantiles, exact_quantiles, iqr_fences
+from wardbook.operators.quantiles import approx_quantiles, iqr_fences, quantiles_of_ranked, rank_values
 from wardbook.schema import ENCOUNTER_DETAIL_COLUMNS, SOURCE_ORDER
 
 
@@ -98,42 +98,47 @@ def above_average_rows(enc: DataFrame, limit: int = 100) -> DataFrame:
     return _detail(top.where(F.col("billing_amount") > mean).orderBy(*order))
 
 
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+FENCE_COLUMNS = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
+
+
+def _fences(ranked: DataFrame, groups: list[str]) -> DataFrame:
+    q = quantiles_of_ranked(ranked, "billing_amount", QUARTILES, groups)
+    fences = iqr_fences(F.col("q1"), F.col("q3"))
+    return q.select(*groups, "n", "q1", "q3", *[v.alias(k) for k, v in fences.items()])
+
+
 def iqr_fences_of(enc: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, IQR, fences and outlier counts of valid bills (globally or per group).
 
-    The quartiles come from a distributed rank of the amounts (no group is
-    gathered in one task); outliers lie strictly outside the unrounded
-    fences. Without groups the result is one row, with null quartiles and
-    zero counts when there are no valid bills.
+    The amounts are ranked once with a distributed sort and checkpointed (no
+    group is gathered in one task); quartiles and the outlier count both read
+    that ranked copy. Outliers lie strictly outside the unrounded fences.
+    Without groups the result is one row, with null quartiles and zero counts
+    when there are no valid bills.
     """
     groups = list(partition_by)
-    valid = valid_bills(enc).select(*groups, "billing_amount")
-    q = exact_quantiles(valid, "billing_amount", {"q1": 0.25, "q3": 0.75}, groups)
-    fences = iqr_fences(F.col("q1"), F.col("q3"))
-    q = q.select(*groups, "q1", "q3", *[v.alias(k) for k, v in fences.items()])
+    ranked = rank_values(valid_bills(enc).select(*groups, "billing_amount"), "billing_amount", groups)
+    fences = _fences(ranked, groups)
     amount = F.col("billing_amount")
     if groups:
-        counted = valid.join(q.select(*groups, "lower_bound", "upper_bound"), groups).groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("valid_billing_count"),
-            F.count_if((amount < F.col("lower_bound")) | (amount > F.col("upper_bound"))).alias("outlier_count"),
-        )
-        stats = q.join(counted, groups)
+        stats = ranked.join(fences, groups).groupBy(*groups, *FENCE_COLUMNS, "n").agg(
+            F.count_if((amount < F.col("lower_bound")) | (amount > F.col("upper_bound"))).alias("outlier_count")
+        ).withColumnRenamed("n", "valid_billing_count")
     else:
-        lower = q.select("lower_bound").scalar()
-        upper = q.select("upper_bound").scalar()
-        counted = valid.agg(
+        lower = fences.select("lower_bound").scalar()
+        upper = fences.select("upper_bound").scalar()
+        counted = ranked.agg(
             F.count(F.lit(1)).alias("valid_billing_count"),
             F.count_if((amount < lower) | (amount > upper)).alias("outlier_count"),
         )
-        # q has at most one row; its values join the single count row as scalars.
+        # fences has at most one row; its values join the single count row as scalars.
         stats = counted.select(
-            "valid_billing_count",
-            "outlier_count",
-            *[q.select(k).scalar().alias(k) for k in ("q1", "q3", "iqr", "lower_bound", "upper_bound")],
+            "valid_billing_count", "outlier_count", *[fences.select(k).scalar().alias(k) for k in FENCE_COLUMNS]
         )
     return stats.select(
         *groups,
-        *[round2(F.col(k)).alias(k) for k in ("q1", "q3", "iqr", "lower_bound", "upper_bound")],
+        *[round2(F.col(k)).alias(k) for k in FENCE_COLUMNS],
         F.col("valid_billing_count").cast("bigint"),
         F.col("outlier_count").cast("bigint"),
         percent_of(F.col("outlier_count"), F.col("valid_billing_count")).alias("outlier_percentage"),
@@ -141,14 +146,18 @@ def iqr_fences_of(enc: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
 
 def iqr_outlier_rows(enc: DataFrame) -> DataFrame:
-    """Every valid bill strictly outside the IQR fences, with encounter details, highest first."""
-    valid = valid_bills(enc)
-    q = exact_quantiles(valid.select("billing_amount"), "billing_amount", {"q1": 0.25, "q3": 0.75})
-    fences = iqr_fences(F.col("q1"), F.col("q3"))
-    lower = q.select(fences["lower_bound"]).scalar()
-    upper = q.select(fences["upper_bound"]).scalar()
+    """Every valid bill strictly outside the IQR fences, with encounter details, highest first.
+
+    The valid bills (with their details) are ranked once and checkpointed;
+    fences and the outlier rows both come from that copy.
+    """
+    detail = [*ENCOUNTER_DETAIL_COLUMNS, "received_at"]
+    ranked = rank_values(valid_bills(enc).select(*detail), "billing_amount")
+    fences = _fences(ranked, [])
+    lower = fences.select("lower_bound").scalar()
+    upper = fences.select("upper_bound").scalar()
     amount = F.col("billing_amount")
-    out = valid.where((amount < lower) | (amount > upper))
+    out = ranked.where((amount < lower) | (amount > upper))
     return _detail(out.orderBy(F.desc("billing_amount"), *[F.asc(c) for c in SOURCE_ORDER]))
 
 

@@ -94,23 +94,32 @@ QUARANTINE_COLUMNS = ("source_file", "line_no", "reason", "received_at", *KEPT_R
 def condition_dimension(catalog: DataFrame) -> DataFrame:
     """The condition dimension: ids 1..n by ascending (code-point) name, category copied.
 
-    Fails when a name appears twice or a category is not Chronic/Acute. The
-    window sorts the curated catalog itself (a handful of rows), not data.
+    Fails when a name appears twice or a category is not Chronic/Acute. One
+    window sorts the curated catalog itself (a handful of rows, not data): it
+    numbers the names and compares each with its predecessor to find repeats.
     """
     name, cat = F.col("condition_name"), F.col("condition_category")
-    copies = F.count(F.lit(1)).over(Window.partitionBy("condition_name"))
-    checked = catalog.select(name, cat, copies.alias("_copies")).where(
-        F.when(F.col("_copies") > 1, F.raise_error(F.concat(F.lit("duplicate condition name: "), name)))
-        .when(
-            cat.isNull() | ~cat.isin(*CONDITION_CATEGORIES),
-            F.raise_error(F.concat(F.lit("bad condition category: "), F.coalesce(cat, F.lit("NULL")))),
-        )
-        .otherwise(F.lit(True))
+    by_name = Window.orderBy("condition_name")
+    numbered = catalog.select(
+        F.row_number().over(by_name).alias("_position"),
+        name,
+        cat,
+        F.lag(name).over(by_name).alias("_previous"),
     )
-    return checked.select(
-        F.row_number().over(Window.orderBy("condition_name")).cast("int").alias("condition_id"),
-        "condition_name",
-        "condition_category",
+    # The checks sit in the projection of the values they guard, not in a
+    # filter: a filter would be merged with callers' filters (for example
+    # condition_name = 'X') and constant-folded into a false alarm.
+    repeated = F.col("_previous") == name
+    bad_category = cat.isNull() | ~cat.isin(*CONDITION_CATEGORIES)
+    return numbered.select(
+        F.when(repeated, F.raise_error(F.concat(F.lit("duplicate condition name: "), name)))
+        .otherwise(F.col("_position"))
+        .cast("int")
+        .alias("condition_id"),
+        name,
+        F.when(bad_category, F.raise_error(F.concat(F.lit("bad condition category: "), F.coalesce(cat, F.lit("NULL")))))
+        .otherwise(cat)
+        .alias("condition_category"),
     )
 
 

@@ -27,6 +27,7 @@ from wardbook.functions.parse import parse_loose_date
 from wardbook.functions.text import blank_to_null
 from wardbook.operators.gate import Rule, first_failure
 from wardbook.schema import ADMISSION_TYPES, GENDERS, MAX_FILTER_LENGTH
+from wardbook.session import ensure_checkpoint_dir
 
 FILTER_TEXT = ("start_date", "end_date", "condition", "admission_type", "insurance_provider", "gender")
 # Categorical request filters and the encounter column each one restricts.
@@ -40,13 +41,15 @@ CATEGORICAL = (
 MONEY = "decimal(38,10)"
 
 
-def validate_requests(requests: DataFrame, dimension: DataFrame, clean: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, known_conditions: DataFrame, known_insurers: DataFrame) -> DataFrame:
     """One row per request: is_valid, first error, and the normalised filters (null when invalid).
 
     Checks, in order: start_date_format, end_date_format, condition_too_long,
     admission_type_unknown, insurance_provider_too_long, gender_unknown,
-    date_order, condition_unknown (not a dimension name), insurance_provider_unknown
-    (not an insurer of the clean encounters). Text is trimmed; blank means absent.
+    date_order, condition_unknown (not in ``known_conditions.condition_name``),
+    insurance_provider_unknown (not in ``known_insurers.insurance_provider``).
+    Text is trimmed; blank means absent. The known-value lists are small
+    distinct sets joined by value.
     """
     c = F.col
     text = {k: blank_to_null(c(k)) for k in FILTER_TEXT}
@@ -56,8 +59,8 @@ def validate_requests(requests: DataFrame, dimension: DataFrame, clean: DataFram
         parse_loose_date(text["start_date"]).alias("_start"),
         parse_loose_date(text["end_date"]).alias("_end"),
     )
-    conditions = dimension.select(F.col("condition_name").alias("_known_condition")).distinct()
-    insurers = clean.select(F.col("insurance_provider").alias("_known_insurer")).distinct()
+    conditions = known_conditions.select(F.col("condition_name").alias("_known_condition")).distinct()
+    insurers = known_insurers.select(F.col("insurance_provider").alias("_known_insurer")).distinct()
     joined = base.join(conditions, base["_condition"] == conditions["_known_condition"], "left").join(
         insurers, base["_insurance_provider"] == insurers["_known_insurer"], "left"
     )
@@ -92,22 +95,38 @@ def _pattern(absent: list[Column]) -> Column:
     return expr
 
 
-def kpi_per_request(valid_requests: DataFrame, clean: DataFrame) -> DataFrame:
+def daily_measures(clean: DataFrame) -> DataFrame:
+    """Additive measures per (admission day, condition, admission type, insurer, gender).
+
+    Money is summed as an exact decimal so that differences of running totals
+    are exact. The result is checkpointed: every later step (known insurers,
+    the date span, the roll-ups) reads this small table, not the encounters.
+    """
+    ensure_checkpoint_dir(clean.sparkSession)
+    c = F.col
+    valid = c("billing_is_valid") == 1
+    return (
+        clean.groupBy("admission_date", *[col for _, col in CATEGORICAL])
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("length_of_stay_days").cast("bigint").alias("los"),
+            F.count_if(valid).cast("bigint").alias("vn"),
+            F.sum(F.when(valid, c("billing_amount").cast(MONEY))).alias("vsum"),
+            F.count_if(c("billing_is_valid") == 0).cast("bigint").alias("inv"),
+        )
+        .checkpoint(eager=True)
+    )
+
+
+def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Headline figures of the clean encounters matching each valid request's filters.
 
-    Columns and rounding as the headline summary; 0 counts and null means and
-    dates when nothing matches. Invalid requests are absent.
+    ``daily`` is :func:`daily_measures` of the clean encounters. Columns and
+    rounding as the headline summary; 0 counts and null means and dates when
+    nothing matches. Invalid requests are absent.
     """
     c = F.col
     cats = [col for _, col in CATEGORICAL]
-    valid = F.col("billing_is_valid") == 1
-    daily = clean.groupBy("admission_date", *cats).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("length_of_stay_days").cast("bigint").alias("los"),
-        F.count_if(valid).cast("bigint").alias("vn"),
-        F.sum(F.when(valid, c("billing_amount").cast(MONEY))).alias("vsum"),
-        F.count_if(c("billing_is_valid") == 0).cast("bigint").alias("inv"),
-    )
     subsets = [list(s) for r in range(len(cats) + 1) for s in itertools.combinations(cats, r)]
     rolled = daily.groupingSets([["admission_date", *s] for s in subsets], "admission_date", *cats).agg(
         F.sum("n").cast("bigint").alias("n"),
@@ -128,7 +147,7 @@ def kpi_per_request(valid_requests: DataFrame, clean: DataFrame) -> DataFrame:
     keys = ["_pattern", *cats]
 
     # A day calendar per filter combination that some request uses.
-    span = clean.agg(F.min("admission_date").alias("lo"), F.max("admission_date").alias("hi"))
+    span = daily.agg(F.min("admission_date").alias("lo"), F.max("admission_date").alias("hi"))
     lo = span.select("lo").scalar()
     hi = span.select("hi").scalar()
     combos = reqs.select(*keys).distinct()
