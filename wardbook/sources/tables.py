@@ -74,23 +74,30 @@ def read_intake_csv(
     path: str,
     received_at: str | None = None,
     columns: Sequence[str] = REQUIRED_RAW_COLUMNS,
+    null_value: str = "",
 ) -> DataFrame:
-    """Read header CSV intake files as all-text columns with lineage.
+    """Read header CSV intake files (all files under ``path``) as all-text columns with lineage.
 
     The header is checked against the required columns before any row is read
     (extra columns are allowed). Each file is read whole by one task (intake
     files are small, and quoted line breaks stay inside their record), so
     ``line_no`` numbers the records of a file in file order, the header being
     line 1. ``received_at`` defaults to the file's modification time.
+    ``null_value`` is the token read as a missing value; by default an empty
+    field is missing (as most CSV producers write it), and a file that marks
+    missing values with a token (say ``\\N``) keeps empty text as ''.
     """
-    header = spark.read.option("header", True).csv(path).columns
+    reader = spark.read.option("header", True).option("recursiveFileLookup", True)
+    header = reader.csv(path).columns
     missing = missing_columns(header, columns)
     if missing:
         raise MissingColumnsError(missing)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
+        reader.option("multiLine", True)
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
