@@ -176,14 +176,16 @@ def spread(df: DataFrame) -> DataFrame:
     A large intake arrives as many files and row groups and is already read in
     parallel; a small one may sit in a single row group, and then one task
     would parse every line. Only then is it dealt round-robin to
-    ``spark.sql.shuffle.partitions`` tasks (capped by the cluster's cores).
+    ``spark.sql.shuffle.partitions`` tasks (capped by the cluster's cores),
+    hashed on the line's lineage (file, line), which spreads evenly and, unlike
+    a round-robin deal, needs no sort to stay deterministic when tasks rerun.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
+        return df.repartition(target, "source_file", "line_no")
     return df
 
 
@@ -191,7 +193,8 @@ def tag_lines(raw: DataFrame, normalise_case: bool = False) -> DataFrame:
     """Every intake line with its parsed values and ``reason`` (null for a kept line)."""
     parsed = _parsed(spread(raw), normalise_case)
     elapsed = F.col("_dis_ts") - F.col("_adm_ts")
-    return parsed.withColumn("_elapsed", elapsed).withColumn("reason", first_failure(gate_rules()))
+    with_elapsed = parsed.select("*", elapsed.alias("_elapsed"))
+    return with_elapsed.select("*", first_failure(gate_rules()).alias("reason"))
 
 
 def _unknown_condition_guard(known: Column, name: Column) -> Column:

@@ -39,6 +39,9 @@ CATEGORICAL = (
 )
 # Running-total measures and the money scale used for exact differences.
 MONEY = "decimal(38,10)"
+# Stand-ins for an absent start or end date: before and after every admission.
+EARLIEST = "0001-01-01"
+LATEST = "9999-12-31"
 
 
 def validate_requests(requests: DataFrame, known_conditions: DataFrame, known_insurers: DataFrame) -> DataFrame:
@@ -145,37 +148,44 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
         _pattern([c(k).isNull() for k, _ in CATEGORICAL]).alias("_pattern"),
     )
     keys = ["_pattern", *cats]
+    measures = ["n", "los", "vn", "vsum", "inv"]
+
+    # Absent dates are open ends: days before and after any admission.
+    first = F.coalesce(c("start_date"), F.lit(EARLIEST).cast("date"))
+    last = F.coalesce(c("end_date"), F.lit(LATEST).cast("date"))
+    bounded = reqs.select("request_id", *keys, first.alias("_first"), last.alias("_last"))
 
-    # A day calendar per filter combination that some request uses.
-    span = daily.agg(F.min("admission_date").alias("lo"), F.max("admission_date").alias("hi"))
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
-    combos = reqs.select(*keys).distinct()
-    calendar = combos.select(*keys, F.explode(F.sequence(lo, hi)).alias("admission_date"))
-    grid = calendar.join(rolled, [calendar[k].eqNullSafe(rolled[k]) for k in keys] + [
-        calendar["admission_date"] == rolled["admission_date"]
-    ], "left").select(*[calendar[k] for k in keys], calendar["admission_date"], "n", "los", "vn", "vsum", "inv")
+    # Points per filter combination some request uses: the days with data plus
+    # the requests' first and last days. Their number is bounded by the days
+    # of the calendar per combination, however many requests share one.
+    combos = bounded.select(*keys).distinct()
+    data = rolled.join(combos, [rolled[k].eqNullSafe(combos[k]) for k in keys], "left_semi")
+    zeros = [F.lit(0).cast("bigint").alias(m) for m in measures if m != "vsum"]
+    ends = bounded.select(*keys, F.col("_first").alias("admission_date")).unionByName(
+        bounded.select(*keys, F.col("_last").alias("admission_date"))
+    ).distinct().select(*keys, "admission_date", *zeros, F.lit(0).cast(MONEY).alias("vsum"))
+    points = (
+        data.select(*keys, "admission_date", *measures)
+        .unionByName(ends)
+        .groupBy(*keys, "admission_date")
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
 
     w = Window.partitionBy(*keys).orderBy("admission_date")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(0, Window.unboundedFollowing)
-    measures = ["n", "los", "vn", "vsum", "inv"]
+    # "first day with data from here on" as a running frame in reverse order:
+    # a frame reaching unbounded following would be recomputed for every row.
+    after = Window.partitionBy(*keys).orderBy(F.desc("admission_date")).rowsBetween(Window.unboundedPreceding, 0)
     present = F.when(c("n") > 0, c("admission_date"))
-    totals = grid.select(
+    totals = points.select(
         *keys,
         "admission_date",
-        *[F.coalesce(F.sum(m).over(upto), F.lit(0)).alias(f"through_{m}") for m in measures],
-        *[
-            (F.coalesce(F.sum(m).over(upto), F.lit(0)) - F.coalesce(c(m), F.lit(0))).alias(f"before_{m}")
-            for m in measures
-        ],
+        *[F.sum(m).over(upto).alias(f"through_{m}") for m in measures],
+        *[(F.sum(m).over(upto) - c(m)).alias(f"before_{m}") for m in measures],
         F.min(present).over(after).alias("next_day"),
         F.max(present).over(upto).alias("prev_day"),
     )
 
-    first = F.greatest(F.coalesce(c("start_date"), lo), lo)
-    last = F.least(F.coalesce(c("end_date"), hi), hi)
-    bounded = reqs.select("request_id", *keys, first.alias("_first"), last.alias("_last"))
     at_first = totals.select(
         *[c(k).alias(f"_f{k}") for k in keys], c("admission_date").alias("_fday"),
         *[c(f"before_{m}").alias(f"b_{m}") for m in measures], "next_day",
