@@ -289,7 +289,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.data_quality(clean_encounters(spark, data_dir))
 
 
-# --- reference values ---------------------------------------------------------
+# --- known values -------------------------------------------------------------
 
 
 def known_insurers(spark: SparkSession, data_dir: str) -> DataFrame:

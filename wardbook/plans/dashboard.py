@@ -27,10 +27,6 @@ from wardbook.schema import AGE_GROUPS_3, AGE_GROUPS_5, TEST_RESULTS
 DAYS_PER_YEAR = 365.25
 
 
-def _valid(enc: DataFrame) -> Column:
-    return F.col("billing_is_valid") == 1
-
-
 # --- headline figures ---------------------------------------------------------
 
 
@@ -239,7 +235,7 @@ def billing_histogram(enc: DataFrame, width: int = 10000) -> DataFrame:
     return histogram(enc.where(F.col("billing_is_valid") == 1), "billing_amount", width, bin_type="bigint")
 
 
-# --- reference values ---------------------------------------------------------
+# --- known values -------------------------------------------------------------
 
 
 def known_insurers(enc: DataFrame) -> DataFrame:

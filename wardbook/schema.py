@@ -1,7 +1,7 @@
 """Schemas and domain values of the encounter tables.
 
-The values here define what a valid admission is; they are part of the data
-contract of the clean table, so they are listed plainly.
+The values here define what a valid admission is; they are part of the
+definition of the clean table, so they are listed plainly.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardbook.operators.ranking import sequential_ids
 from wardbook.plans.dashboard import admission_month
 from wardbook.plans.ingest import condition_dimension, encounter_table, run_gate
-from wardbook.plans.load import DIMENSION, ENCOUNTERS, QUARANTINE, write_dimension
+from wardbook.plans.load import ENCOUNTERS, QUARANTINE, write_dimension
 from wardbook.schema import RAW_ADMISSION_SCHEMA, SOURCE_ORDER
 
 BATCH_LOG = "_batches"
@@ -132,7 +132,6 @@ def read_stream_table(spark: SparkSession, out_dir: str, table: str = ENCOUNTERS
 
 
 __all__ = [
-    "DIMENSION",
     "arrival_day",
     "intake_stream",
     "read_stream_table",
