@@ -112,3 +112,20 @@ def test_title_case(spark):
     df = spark.createDataFrame([("FEMALE",), ("emergency room",), ("AB+",), ("Quellmark Health",), ("a\tb",), ("",)], "s string")
     got = [r[0] for r in df.select(title_case(F.col("s"))).collect()]
     assert got == ["Female", "Emergency Room", "Ab+", "Quellmark Health", "A\tB", ""]
+
+
+def test_approximate_quartiles_are_values_within_rank_tolerance(spark, data_root):
+    from wardbook import jobs
+
+    path = f"{data_root}/sf0.01"
+    row = jobs.approximate_billing_quartiles(spark, path).first()
+    amounts = sorted(
+        r[0] for r in jobs.clean_encounters(spark, path).where("billing_is_valid = 1").select("billing_amount").collect()
+    )
+    n = len(amounts)
+    assert row["q1"] <= row["median"] <= row["q3"]
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        value = row[name]
+        assert value in amounts
+        at_or_below = sum(1 for a in amounts if a <= value)
+        assert (p - 0.01) * n <= at_or_below <= (p + 0.01) * n
