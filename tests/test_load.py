@@ -38,3 +38,15 @@ def test_short_catalog_fails_the_checks(spark, data_root, scratch):
         load_encounters(raw, cat.where("condition_name <> 'Obesity'"), scratch)
     with pytest.raises(LoadCheckError, match="dimension_rows"):
         load_encounters(raw.where("medical_condition not like '%Obesity%'"), cat.where("condition_name <> 'Obesity'"), scratch)
+
+
+def test_load_can_drop_exact_duplicates(spark, data_root, scratch):
+    path = f"{data_root}/sf0.001"
+    raw, cat = read_admission_records(spark, path), read_condition_catalog(spark, path)
+    doubled = raw.unionByName(raw)
+    result = load_encounters(doubled, cat, scratch, drop_exact_duplicates=True)
+    single = load_encounters(raw, cat, f"{scratch}/single", drop_exact_duplicates=True)
+    loaded = read_table(spark, scratch, ENCOUNTERS).count()
+    assert loaded == read_table(spark, f"{scratch}/single", ENCOUNTERS).count()
+    assert result.report["exact_duplicates_dropped"] == result.report["kept_rows"] - loaded
+    assert loaded <= single.report["kept_rows"]

@@ -129,3 +129,10 @@ def test_approximate_quartiles_are_values_within_rank_tolerance(spark, data_root
         assert value in amounts
         at_or_below = sum(1 for a in amounts if a <= value)
         assert (p - 0.01) * n <= at_or_below <= (p + 0.01) * n
+
+
+def test_tidy_numbers_rounds_and_blanks_non_finite(spark):
+    from wardbook.functions.numeric import tidy_numbers
+
+    df = spark.createDataFrame([(1.005, 1), (float("nan"), 2), (float("inf"), 3), (-2.675, 4)], "x double, k int")
+    assert [tuple(r) for r in tidy_numbers(df).collect()] == [(1.01, 1), (None, 2), (None, 3), (-2.68, 4)]

@@ -21,7 +21,15 @@ from wardbook.operators.audit import fk_orphans, missing_columns, null_counts
 from wardbook.plans import billing, bundles, checks, dashboard, requests
 from wardbook.plans.filters import NO_FILTERS, DashboardFilters
 from wardbook.plans.ingest import encounter_table, run_gate, with_encounter_ids
-from wardbook.plans.load import DIMENSION, ENCOUNTERS, QUARANTINE, load_encounters, read_table, write_dimension
+from wardbook.plans.load import (
+    DIMENSION,
+    ENCOUNTERS,
+    QUARANTINE,
+    RETAINED_COLUMNS,
+    load_encounters,
+    read_table,
+    write_dimension,
+)
 from wardbook.schema import ENCOUNTER_COLUMNS, REQUIRED_RAW_COLUMNS
 from wardbook.session import work_dir
 from wardbook.sources.tables import (
@@ -372,8 +380,7 @@ def unknown_condition_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clean encounters (all retained columns) with their number of copies."""
-    cols = [c for c in ENCOUNTER_COLUMNS if c not in ("encounter_id", "source_file", "line_no")]
-    return clean_encounters(spark, data_dir).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return clean_encounters(spark, data_dir).groupBy(*RETAINED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def reject_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

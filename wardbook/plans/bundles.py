@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.numeric import tidy_numbers
 from wardbook.plans import billing, dashboard
 
 
@@ -55,13 +56,14 @@ def as_rows(blocks: dict[str, DataFrame]) -> DataFrame:
 def export_csv(blocks: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each block as header CSV under ``out_dir/<block>`` (replacing it); list what was written.
 
-    Blocks are written by their own tasks (no gathering into one file), and
-    the listing counts the rows read back from the files.
+    Blocks are written by their own tasks (no gathering into one file), with
+    floating-point values rounded to 2 decimals and NaN or infinities left
+    empty; the listing counts the rows read back from the files.
     """
     listing = None
     for name, df in blocks.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("header", True).csv(path)
+        tidy_numbers(df).write.mode("overwrite").option("header", True).csv(path)
         back = df.sparkSession.read.option("header", True).csv(path)
         part = back.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("result_name"), F.lit(path).alias("path"), "row_count"

@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.audit import fk_orphans
 from wardbook.plans.ingest import Gate, encounter_table, run_gate, with_encounter_ids
-from wardbook.schema import EXPECTED_CONDITIONS
+from wardbook.schema import ENCOUNTER_COLUMNS, EXPECTED_CONDITIONS
 from wardbook.sources.tables import require_columns
 
+# Columns that make two encounters the same admission record (ids and lineage aside).
+RETAINED_COLUMNS = tuple(c for c in ENCOUNTER_COLUMNS if c not in ("encounter_id", "source_file", "line_no"))
+
 ENCOUNTERS = "encounters"
 DIMENSION = "ref_medical_condition"
 QUARANTINE = "quarantine"
@@ -85,12 +88,16 @@ def load_encounters(
     out_dir: str,
     normalise_case: bool = False,
     strict: bool = True,
+    drop_exact_duplicates: bool = False,
 ) -> LoadResult:
     """Check columns, gate the intake, write all three tables, verify them, and report counts.
 
     The gated frame is persisted for the duration of the load so the intake is
     parsed once for the encounters, the quarantine and the report; it is
-    released before returning.
+    released before returning. ``drop_exact_duplicates`` keeps one of each set
+    of encounters equal in every stored column except ids and lineage (off by
+    default: a line delivered twice then counts twice, as the report does);
+    the report then also gives ``exact_duplicates_dropped``.
     """
     spark = admissions.sparkSession
     require_columns(admissions)
@@ -99,12 +106,18 @@ def load_encounters(
     gate = run_gate(admissions, normalise_case=normalise_case, dimension=dim).persisted()
     try:
         report = {r["measure"]: int(r["row_count"]) for r in gate.report().collect()}
-        encounters = encounter_table(with_encounter_ids(gate.clean))
+        clean = gate.clean
+        loaded = report["kept_rows"]
+        if drop_exact_duplicates:
+            clean = clean.dropDuplicates(list(RETAINED_COLUMNS))
+            loaded = clean.count()
+            report["exact_duplicates_dropped"] = report["kept_rows"] - loaded
+        encounters = encounter_table(with_encounter_ids(clean))
         encounters.write.mode("overwrite").parquet(table_path(out_dir, ENCOUNTERS))
         gate.quarantine.write.mode("overwrite").parquet(table_path(out_dir, QUARANTINE))
     finally:
         gate.release()
-    checks = verify(spark, out_dir, report["kept_rows"])
+    checks = verify(spark, out_dir, loaded)
     failed = [c for c in checks if not c[3]]
     if strict and failed:
         raise LoadCheckError("load checks failed: " + ", ".join(f"{n} expected {e} got {a}" for n, e, a, _ in failed))
