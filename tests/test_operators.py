@@ -136,3 +136,16 @@ def test_tidy_numbers_rounds_and_blanks_non_finite(spark):
 
     df = spark.createDataFrame([(1.005, 1), (float("nan"), 2), (float("inf"), 3), (-2.675, 4)], "x double, k int")
     assert [tuple(r) for r in tidy_numbers(df).collect()] == [(1.01, 1), (None, 2), (None, 3), (-2.68, 4)]
+
+
+def test_conform_and_category_rank(spark):
+    from pyspark.sql import types as T
+
+    from wardbook.operators import category_rank, conform
+
+    df = spark.createDataFrame([("Normal", 3), ("Other", 1), ("Abnormal", 2)], "r string, n int")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("r", T.StringType()), T.StructField("x", T.DoubleType())])
+    out = conform(df, schema)
+    assert out.schema == schema and out.where("x is not null").count() == 0
+    ordered = [r["r"] for r in df.orderBy(category_rank("r", ["Normal", "Abnormal", "Inconclusive"])).collect()]
+    assert ordered == ["Normal", "Abnormal", "Other"]

@@ -8,6 +8,8 @@ one task, and broadcasts only frames whose size is bounded by construction
 
 from wardbook.operators.aggregates import (
     breakdowns,
+    category_rank,
+    conform,
     histogram,
     pivot_counts,
     share_of_total,
@@ -29,6 +31,8 @@ __all__ = [
     "Rule",
     "approx_quantiles",
     "breakdowns",
+    "category_rank",
+    "conform",
     "exact_quantiles",
     "first_failure",
     "fk_orphans",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.buckets import floor_bin
@@ -114,3 +114,20 @@ def weighted_mean(
     if spread_col:
         aggs.append(round2(F.max(value_col) - F.min(value_col)).alias(spread_col))
     return df.agg(*aggs)
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Columns of ``schema`` in its order and types; columns the frame lacks are added as nulls."""
+    have = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def category_rank(c: str, order: Sequence[str]) -> Column:
+    """Position of the value in a fixed category order (1-based); unlisted values sort last."""
+    position = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(c)).cast("int")
+    return F.when(position > 0, position).otherwise(F.lit(len(order) + 1))
