@@ -69,3 +69,18 @@ def test_running_counts_equal_batch_counts(spark, data_root, scratch):
     assert outcomes.agg(F.sum("line_count")).first()[0] == raw.count()
     kept = outcomes.where("outcome = 'kept'").agg(F.sum("line_count")).first()[0]
     assert kept == expected.agg(F.sum("encounter_count")).first()[0]
+
+
+def test_unknown_condition_fails_the_batch_and_loads_nothing(spark, data_root, scratch):
+    path = f"{data_root}/sf0.001"
+    raw, cat = read_admission_records(spark, path), read_condition_catalog(spark, path)
+    landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
+    raw.coalesce(1).write.mode("append").parquet(landing)
+    q = start_ingest_stream(intake_stream(spark, landing, 1), cat.where("condition_name <> 'Asthma'"), out, cp)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None and "unknown condition name" in str(q.exception())
+    loaded = spark.read.parquet(f"{out}/_batches").where("batch_id >= 0").count()
+    assert loaded == 0

@@ -31,7 +31,7 @@ from wardbook.plans.load import (
     write_dimension,
 )
 from wardbook.schema import ENCOUNTER_COLUMNS, REQUIRED_RAW_COLUMNS
-from wardbook.session import work_dir
+from wardbook.session import ensure_checkpoint_dir, work_dir
 from wardbook.sources.tables import (
     read_admission_records,
     read_condition_catalog,
@@ -72,6 +72,16 @@ def clean_encounters(
     return filters.apply(gate_of(spark, data_dir).clean)
 
 
+def checkpointed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean encounters computed once and checkpointed to the shared folder.
+
+    Jobs that derive many results from the same encounters (bundles, exports,
+    metadata) read this copy instead of re-parsing the intake for each result.
+    """
+    ensure_checkpoint_dir(spark)
+    return clean_encounters(spark, data_dir).checkpoint(eager=True)
+
+
 # --- headline figures ---------------------------------------------------------
 
 
@@ -160,6 +170,11 @@ def los_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.los_by_condition(clean_encounters(spark, data_dir))
 
 
+def los_by_condition_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions ordered by mean stay, longest first, with their rank."""
+    return dashboard.los_by_condition_ranked(clean_encounters(spark, data_dir))
+
+
 def condition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and mean stay per condition."""
     return dashboard.condition_profile(clean_encounters(spark, data_dir))
@@ -432,7 +447,7 @@ def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and emptiness of every dashboard result under no filters."""
-    return bundles.result_metadata(clean_encounters(spark, data_dir))
+    return bundles.result_metadata(checkpointed_encounters(spark, data_dir))
 
 
 # --- requests and bundles -----------------------------------------------------
@@ -456,15 +471,22 @@ def kpi_per_filter_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All billing blocks for one filter set, as (block, row) JSON rows."""
-    return bundles.as_rows(bundles.billing_bundle(clean_encounters(spark, data_dir)))
+    return bundles.as_rows(bundles.billing_bundle(checkpointed_encounters(spark, data_dir)))
 
 
 def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard result for one filter set, as (block, row) JSON rows."""
-    return bundles.as_rows(bundles.dashboard_bundle(clean_encounters(spark, data_dir)))
+    return bundles.as_rows(bundles.dashboard_bundle(checkpointed_encounters(spark, data_dir)))
+
+
+def dashboard_bundle_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard block under one filter set; IQR and data quality over all valid bills."""
+    everything = checkpointed_encounters(spark, data_dir)
+    filtered = KPI_EXAMPLE_FILTERS.apply(everything)
+    return bundles.as_rows(bundles.dashboard_bundle(filtered, all_encounters=everything))
 
 
 def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard result as header CSV and list what was written."""
     out = work_dir(spark, "dashboard_csv_export")
-    return bundles.export_csv(bundles.dashboard_bundle(clean_encounters(spark, data_dir)), out)
+    return bundles.export_csv(bundles.dashboard_bundle(checkpointed_encounters(spark, data_dir)), out)

@@ -137,6 +137,14 @@ def los_by_condition(enc: DataFrame) -> DataFrame:
     )
 
 
+def los_by_condition_ranked(enc: DataFrame) -> DataFrame:
+    """Conditions by mean stay, longest first (ties by name), with rank; conditions without stays left out."""
+    per_condition = los_by_condition(enc).where(F.col("avg_length_of_stay").isNotNull())
+    return per_condition.withColumn(
+        "stay_rank", F.rank().over(Window.orderBy(F.desc("avg_length_of_stay"))).cast("int")
+    ).orderBy(F.desc("avg_length_of_stay"), "condition_name")
+
+
 def condition_profile(enc: DataFrame) -> DataFrame:
     """Count, share and mean stay per condition from one aggregate (no join, no fan-out)."""
     agg = enc.groupBy("condition_name", "condition_category").agg(
