@@ -62,10 +62,6 @@ def table_counts(spark: SparkSession, out_dir: str, tables: Sequence[str]) -> Da
     return out
 
 
-def _check(name: str, expected, actual) -> tuple[str, object, object]:
-    return (name, expected, actual)
-
-
 def reconciliation(admissions: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
     """Run the load twice and check the dashboard results against each other and the load report.
 
