@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions.memo import reuse
 from wardbook.functions.numeric import percent_of
 from wardbook.functions.parse import day_of, parse_datetime_text, parse_decimal_text
 from wardbook.functions.text import title_case, trim_ws
@@ -98,20 +99,25 @@ def condition_dimension(catalog: DataFrame) -> DataFrame:
     window sorts the curated catalog itself (a handful of rows, not data): it
     numbers the names and compares each with its predecessor to find repeats.
     """
+    numbered, checked = reuse(catalog.sparkSession, ("dimension",), _dimension_columns)
+    return catalog.select(*numbered).select(*checked)
+
+
+def _dimension_columns() -> tuple[list[Column], list[Column]]:
     name, cat = F.col("condition_name"), F.col("condition_category")
     by_name = Window.orderBy("condition_name")
-    numbered = catalog.select(
+    numbered = [
         F.row_number().over(by_name).alias("_position"),
         name,
         cat,
         F.lag(name).over(by_name).alias("_previous"),
-    )
+    ]
     # The checks sit in the projection of the values they guard, not in a
     # filter: a filter would be merged with callers' filters (for example
     # condition_name = 'X') and constant-folded into a false alarm.
     repeated = F.col("_previous") == name
     bad_category = cat.isNull() | ~cat.isin(*CONDITION_CATEGORIES)
-    return numbered.select(
+    checked = [
         F.when(repeated, F.raise_error(F.concat(F.lit("duplicate condition name: "), name)))
         .otherwise(F.col("_position"))
         .cast("int")
@@ -120,32 +126,37 @@ def condition_dimension(catalog: DataFrame) -> DataFrame:
         F.when(bad_category, F.raise_error(F.concat(F.lit("bad condition category: "), F.coalesce(cat, F.lit("NULL")))))
         .otherwise(cat)
         .alias("condition_category"),
-    )
+    ]
+    return numbered, checked
 
 
 PARSED_FIELDS = (*[f"_{k}" for k in TEXT_FIELDS], "_age", "_billing", "_adm_ts", "_dis_ts")
 
 
-def _parsed(raw: DataFrame, normalise_case: bool) -> DataFrame:
+def _parse_columns(normalise_case: bool) -> tuple[list[Column], Column]:
     text = {f: trim_ws(F.col(f)) for f in TEXT_FIELDS.values()}
     if normalise_case:
         for f in TITLE_CASE_FIELDS:
             text[f] = title_case(text[f])
-    values = raw.select(
-        *LINEAGE_COLUMNS,
-        *KEPT_RAW_COLUMNS,
+    values = [
+        *[F.col(c) for c in (*LINEAGE_COLUMNS, *KEPT_RAW_COLUMNS)],
         *[text[src].alias(f"_{out}") for out, src in TEXT_FIELDS.items()],
         parse_decimal_text(trim_ws(F.col("age"))).alias("_age"),
         parse_decimal_text(trim_ws(F.col("billing_amount"))).alias("_billing"),
         parse_datetime_text(trim_ws(F.col("date_of_admission"))).alias("_adm_ts"),
         parse_datetime_text(trim_ws(F.col("discharge_date"))).alias("_dis_ts"),
-    )
+    ]
+    packed = F.inline(F.array(F.struct(*[F.col(f) for f in PARSED_FIELDS])))
+    return values, packed
+
+
+def _parsed(raw: DataFrame, normalise_case: bool) -> DataFrame:
+    values, packed = reuse(raw.sparkSession, ("parse", normalise_case), lambda: _parse_columns(normalise_case))
     # Parse once per line. The parsed values pass through a one-row generator,
     # so filters on them (kept vs rejected, dashboard filters) stay above this
     # point instead of having the parse expressions copied into them by
     # predicate pushdown.
-    packed = F.inline(F.array(F.struct(*[F.col(f) for f in PARSED_FIELDS])))
-    return values.select(*LINEAGE_COLUMNS, *KEPT_RAW_COLUMNS, packed)
+    return raw.select(*values).select(*LINEAGE_COLUMNS, *KEPT_RAW_COLUMNS, packed)
 
 
 def gate_rules() -> list[Rule]:
@@ -192,9 +203,12 @@ def spread(df: DataFrame) -> DataFrame:
 def tag_lines(raw: DataFrame, normalise_case: bool = False) -> DataFrame:
     """Every intake line with its parsed values and ``reason`` (null for a kept line)."""
     parsed = _parsed(spread(raw), normalise_case)
-    elapsed = F.col("_dis_ts") - F.col("_adm_ts")
-    with_elapsed = parsed.select("*", elapsed.alias("_elapsed"))
-    return with_elapsed.select("*", first_failure(gate_rules()).alias("reason"))
+    elapsed, reason = reuse(
+        raw.sparkSession,
+        ("tag",),
+        lambda: ((F.col("_dis_ts") - F.col("_adm_ts")).alias("_elapsed"), first_failure(gate_rules()).alias("reason")),
+    )
+    return parsed.select("*", elapsed).select("*", reason)
 
 
 def _unknown_condition_guard(known: Column, name: Column) -> Column:
@@ -210,16 +224,47 @@ def check_conditions(tagged: DataFrame, dimension: DataFrame) -> DataFrame:
     The dimension is joined by name; it is a curated table of a few rows, so
     the planner's size check broadcasts it and the join adds no shuffle.
     """
-    dim = dimension.select(
-        F.col("condition_name").alias("_dim_name"),
-        F.col("condition_id").alias("_condition_id"),
-        F.col("condition_category").alias("_condition_category"),
-    )
+    def build():
+        renamed = [
+            F.col("condition_name").alias("_dim_name"),
+            F.col("condition_id").alias("_condition_id"),
+            F.col("condition_category").alias("_condition_category"),
+        ]
+        kept_or_known = F.col("reason").isNotNull() | _unknown_condition_guard(
+            F.col("_condition_id"), F.col("_condition_name")
+        )
+        return renamed, kept_or_known
+
+    renamed, guard = reuse(tagged.sparkSession, ("check",), build)
+    dim = dimension.select(*renamed)
     joined = tagged.join(dim, tagged["_condition_name"] == dim["_dim_name"], "left")
-    guard = F.col("reason").isNotNull() | _unknown_condition_guard(F.col("_condition_id"), F.col("_condition_name"))
     return joined.where(guard)
 
 
+def _clean_columns() -> list[Column]:
+    c = F.col
+    return [
+        c("source_file"),
+        c("line_no"),
+        c("received_at"),
+        c("_age").cast("int").alias("age"),
+        c("_gender").alias("gender"),
+        c("_blood_type").alias("blood_type"),
+        c("_condition_id").alias("condition_id"),
+        c("_condition_name").alias("condition_name"),
+        c("_condition_category").alias("condition_category"),
+        c("_hospital_name").alias("hospital_name"),
+        c("_insurance_provider").alias("insurance_provider"),
+        day_of(c("_adm_ts")).alias("admission_date"),
+        day_of(c("_dis_ts")).alias("discharge_date"),
+        F.floor(c("_elapsed") / SECONDS_PER_DAY).cast("int").alias("length_of_stay_days"),
+        c("_admission_type").alias("admission_type"),
+        c("_billing").alias("billing_amount"),
+        (c("_billing") >= 0).cast("int").alias("billing_is_valid"),
+        c("_test_result").alias("test_result"),
+    ]
+
+
 @dataclass(frozen=True)
 class Gate:
     """Lazy outputs of one ingest run; nothing is computed until an action.
@@ -242,27 +287,8 @@ class Gate:
     @property
     def clean(self) -> DataFrame:
         """Clean encounters with condition id, name and category, lineage and arrival time."""
-        c = F.col
-        return self.checked.where(c("reason").isNull()).select(
-            "source_file",
-            "line_no",
-            "received_at",
-            c("_age").cast("int").alias("age"),
-            c("_gender").alias("gender"),
-            c("_blood_type").alias("blood_type"),
-            c("_condition_id").alias("condition_id"),
-            c("_condition_name").alias("condition_name"),
-            c("_condition_category").alias("condition_category"),
-            c("_hospital_name").alias("hospital_name"),
-            c("_insurance_provider").alias("insurance_provider"),
-            day_of(c("_adm_ts")).alias("admission_date"),
-            day_of(c("_dis_ts")).alias("discharge_date"),
-            F.floor(c("_elapsed") / SECONDS_PER_DAY).cast("int").alias("length_of_stay_days"),
-            c("_admission_type").alias("admission_type"),
-            c("_billing").alias("billing_amount"),
-            (c("_billing") >= 0).cast("int").alias("billing_is_valid"),
-            c("_test_result").alias("test_result"),
-        )
+        columns = reuse(self.checked.sparkSession, ("clean",), _clean_columns)
+        return self.checked.where(F.col("reason").isNull()).select(*columns)
 
     @property
     def quarantine(self) -> DataFrame:
