@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.audit import fk_orphans
 from wardbook.plans.ingest import encounter_table, run_gate, with_encounter_ids
 from wardbook.schema import ENCOUNTER_COLUMNS, EXPECTED_CONDITIONS
 from wardbook.sources.tables import require_columns
@@ -63,19 +62,28 @@ def enrich(encounters: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def verify(spark: SparkSession, out_dir: str, kept_rows: int) -> list[tuple[str, int, int, bool]]:
-    """Integrity checks on the written tables: (check, expected, actual, ok) per check."""
-    enc = spark.read.parquet(table_path(out_dir, ENCOUNTERS))
+    """Integrity checks on the written tables: (check, expected, actual, ok) per check.
+
+    One pass joins the written encounters to the written dimension (broadcast:
+    a few rows) and counts rows, orphans and joined rows together; a second
+    tiny pass counts the dimension's rows and distinct ids.
+    """
+    enc = spark.read.parquet(table_path(out_dir, ENCOUNTERS)).select("condition_id")
     dim = spark.read.parquet(table_path(out_dir, DIMENSION))
-    orphans = fk_orphans(enc, dim, "condition_id").first()
-    counts = enc.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    enriched = enrich(enc.select("condition_id"), dim.select("condition_id")).count()
-    dim_stats = dim.agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("condition_id").alias("ids")
+    keys = dim.select(F.col("condition_id").alias("_dim_id"))
+    joined = enc.join(keys, enc["condition_id"] == keys["_dim_id"], "left")
+    counts = joined.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_dim_id").isNull()).alias("orphans"),
+        F.count_if(F.col("_dim_id").isNotNull()).alias("matched"),
     ).first()
+    dim_stats = dim.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("condition_id").alias("ids")).first()
+    # with unique dimension ids, matched rows are the rows of the enriched view
+    enriched = counts["matched"] if dim_stats["rows"] == dim_stats["ids"] else enrich(enc, dim).count()
     checks = [
-        ("fk_orphan_rows", 0, orphans["orphan_rows"]),
-        ("loaded_rows", kept_rows, counts),
-        ("enriched_rows", counts, enriched),
+        ("fk_orphan_rows", 0, counts["orphans"]),
+        ("loaded_rows", kept_rows, counts["rows"]),
+        ("enriched_rows", counts["rows"], enriched),
         ("duplicate_dimension_keys", 0, dim_stats["rows"] - dim_stats["ids"]),
         ("dimension_rows", EXPECTED_CONDITIONS, dim_stats["rows"]),
     ]
