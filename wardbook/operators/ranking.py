@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ def sequential_ids(
     partition_by: Sequence[str] = (),
     start: int = 1,
     num_partitions: int | None = None,
+    cache_input: bool = True,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ``order_by`` order (per group).
 
@@ -35,18 +37,26 @@ def sequential_ids(
     the positions stay fixed if executors are lost and tasks rerun.
 
     Rows equal in all ordering keys get consecutive numbers in arbitrary order.
+
+    Range partitioning first samples its input, which would compute the input
+    twice; with ``cache_input`` the input is persisted for the two passes and
+    released as soon as the sorted copy is checkpointed. Pass ``False`` when
+    the input already reads from a cache or a table.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = [*partition_by, *order_by]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else df
     ordered = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    if cache_input:
+        source.unpersist()
     stats = ordered.groupBy("_part", *partition_by).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )

@@ -351,14 +351,14 @@ def run_gate(
     return Gate(tagged=tagged, dimension=dim, checked=check_conditions(tagged, dim))
 
 
-def with_encounter_ids(clean: DataFrame) -> DataFrame:
+def with_encounter_ids(clean: DataFrame, cache_input: bool = True) -> DataFrame:
     """Clean encounters numbered 1..N without gaps in source order (arrival, file, line).
 
     Both copies of a line delivered twice get consecutive ids. See
     :func:`wardbook.operators.ranking.sequential_ids` for how this avoids a
     single-task global sort.
     """
-    return sequential_ids(clean, list(SOURCE_ORDER), "encounter_id")
+    return sequential_ids(clean, list(SOURCE_ORDER), "encounter_id", cache_input=cache_input)
 
 
 def encounter_table(clean_with_ids: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def load_encounters(
             clean = clean.dropDuplicates(list(RETAINED_COLUMNS))
             loaded = clean.count()
             report["exact_duplicates_dropped"] = report["kept_rows"] - loaded
-        encounters = encounter_table(with_encounter_ids(clean))
+        # the gated lines are persisted already
+        encounters = encounter_table(with_encounter_ids(clean, cache_input=False))
         encounters.write.mode("overwrite").parquet(table_path(out_dir, ENCOUNTERS))
         gate.quarantine.write.mode("overwrite").parquet(table_path(out_dir, QUARANTINE))
     finally:

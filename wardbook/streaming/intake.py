@@ -80,7 +80,8 @@ def start_ingest_stream(
         gate = run_gate(batch, dimension=dim).persisted()
         try:
             start = _rows_before(spark, out_dir, batch_id) + 1
-            clean = encounter_table(sequential_ids(gate.clean, list(SOURCE_ORDER), "encounter_id", start=start))
+            ids = sequential_ids(gate.clean, list(SOURCE_ORDER), "encounter_id", start=start, cache_input=False)
+            clean = encounter_table(ids)
             clean.write.mode("overwrite").parquet(f"{out_dir}/{ENCOUNTERS}/batch_id={batch_id}")
             gate.quarantine.write.mode("overwrite").parquet(f"{out_dir}/{QUARANTINE}/batch_id={batch_id}")
             kept = spark.read.parquet(f"{out_dir}/{ENCOUNTERS}/batch_id={batch_id}").count()
