@@ -186,18 +186,32 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
         F.max(present).over(upto).alias("prev_day"),
     )
 
-    at_first = totals.select(
-        *[c(k).alias(f"_f{k}") for k in keys], c("admission_date").alias("_fday"),
-        *[c(f"before_{m}").alias(f"b_{m}") for m in measures], "next_day",
-    )
-    at_last = totals.select(
-        *[c(k).alias(f"_l{k}") for k in keys], c("admission_date").alias("_lday"),
-        *[c(f"through_{m}").alias(f"t_{m}") for m in measures], "prev_day",
+    # One lookup per request end: the running totals just before its first day
+    # and at its last day, found by one equi-join and folded back per request.
+    ends_of_requests = bounded.select(
+        "request_id",
+        *keys,
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("side"), F.col("_first").alias("day")),
+                F.struct(F.lit(1).alias("side"), F.col("_last").alias("day")),
+            )
+        ).alias("_end"),
+    ).select("request_id", *keys, F.col("_end.side").alias("_side"), F.col("_end.day").alias("_day"))
+    hits = ends_of_requests.join(
+        totals,
+        [ends_of_requests[k].eqNullSafe(totals[k]) for k in keys]
+        + [ends_of_requests["_day"] == totals["admission_date"]],
+        "left",
     )
-    looked = bounded.join(
-        at_first, [bounded[k].eqNullSafe(at_first[f"_f{k}"]) for k in keys] + [bounded["_first"] == at_first["_fday"]], "left"
-    ).join(
-        at_last, [bounded[k].eqNullSafe(at_last[f"_l{k}"]) for k in keys] + [bounded["_last"] == at_last["_lday"]], "left"
+    at_first, at_last = c("_side") == 0, c("_side") == 1
+    looked = hits.groupBy("request_id").agg(
+        F.max(F.when(at_first, c("_day"))).alias("_first"),
+        F.max(F.when(at_last, c("_day"))).alias("_last"),
+        *[F.max(F.when(at_first, c(f"before_{m}"))).alias(f"b_{m}") for m in measures],
+        *[F.max(F.when(at_last, c(f"through_{m}"))).alias(f"t_{m}") for m in measures],
+        F.max(F.when(at_first, c("next_day"))).alias("next_day"),
+        F.max(F.when(at_last, c("prev_day"))).alias("prev_day"),
     )
     empty = c("_first") > c("_last")
 
