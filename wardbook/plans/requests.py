@@ -17,7 +17,6 @@ uses, so its size is bounded by the domain, not by the data.
 
 from __future__ import annotations
 
-import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,14 +129,21 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
     """
     c = F.col
     cats = [col for _, col in CATEGORICAL]
-    subsets = [list(s) for r in range(len(cats) + 1) for s in itertools.combinations(cats, r)]
-    rolled = daily.groupingSets([["admission_date", *s] for s in subsets], "admission_date", *cats).agg(
-        F.sum("n").cast("bigint").alias("n"),
-        F.sum("los").cast("bigint").alias("los"),
-        F.sum("vn").cast("bigint").alias("vn"),
-        F.sum("vsum").cast(MONEY).alias("vsum"),
-        F.sum("inv").cast("bigint").alias("inv"),
-        _pattern([F.grouping(col) == 1 for col in cats]).alias("_pattern"),
+    measures = ["n", "los", "vn", "vsum", "inv"]
+    # Every day-cube row stands for itself under each of the 16 patterns of
+    # present/absent categorical filters (absent fields blanked).
+    every_pattern = F.explode(F.array(*[F.lit(p) for p in range(1 << len(cats))])).alias("_pattern")
+    expanded = daily.select("admission_date", *cats, *measures, every_pattern)
+    keyed = expanded.select(
+        "_pattern",
+        *[
+            F.when((c("_pattern").bitwiseAND(F.lit(1 << j))) != 0, F.lit(None).cast("string"))
+            .otherwise(c(col))
+            .alias(col)
+            for j, col in enumerate(cats)
+        ],
+        "admission_date",
+        *measures,
     )
 
     reqs = valid_requests.where(c("is_valid")).select(
@@ -148,7 +154,6 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
         _pattern([c(k).isNull() for k, _ in CATEGORICAL]).alias("_pattern"),
     )
     keys = ["_pattern", *cats]
-    measures = ["n", "los", "vn", "vsum", "inv"]
 
     # Absent dates are open ends: days before and after any admission.
     first = F.coalesce(c("start_date"), F.lit(EARLIEST).cast("date"))
@@ -158,8 +163,10 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
     # Points per filter combination some request uses: the days with data plus
     # the requests' first and last days. Their number is bounded by the days
     # of the calendar per combination, however many requests share one.
-    combos = bounded.select(*keys).distinct()
-    data = rolled.join(combos, [rolled[k].eqNullSafe(combos[k]) for k in keys], "left_semi")
+    # Only cube rows of a requested combination are kept, before any summing:
+    # the distinct combinations are few (at most 7*4*6*3) and are broadcast.
+    combos = F.broadcast(bounded.select(*keys).distinct())
+    data = keyed.join(combos, [keyed[k].eqNullSafe(combos[k]) for k in keys], "left_semi")
     zeros = [F.lit(0).cast("bigint").alias(m) for m in measures if m != "vsum"]
     ends = bounded.select(*keys, F.col("_first").alias("admission_date")).unionByName(
         bounded.select(*keys, F.col("_last").alias("admission_date"))
