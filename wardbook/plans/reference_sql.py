@@ -2,7 +2,8 @@
 
 Each ``sql/<job>.sql`` file holds the body of one query; it is composed after
 ``sql/_gate.sql``, which restates the ingest gate in plain SQL (CTEs ``dim``,
-``tagged`` and ``clean``). The statements read the intake tables as views
+``tagged`` and ``clean``); the Title Case variant of the load is composed
+after ``sql/_gate_title_case.sql``. The statements read the intake tables as views
 named ``admission_records``, ``condition_catalog`` and ``dashboard_requests``.
 They are an independent statement of the expected results, used by the tests
 to check the Spark jobs.
@@ -13,6 +14,8 @@ from __future__ import annotations
 from importlib import resources
 
 GATE_FILE = "_gate.sql"
+# Jobs whose statement is composed after another gate.
+GATE_FOR = {"ingest_title_case_variant": "_gate_title_case.sql"}
 
 
 def _read(name: str) -> str:
@@ -21,7 +24,7 @@ def _read(name: str) -> str:
 
 def statement(job: str) -> str:
     """The complete SQL statement for one job."""
-    return _read(GATE_FILE).rstrip() + "\n" + _read(f"{job}.sql")
+    return _read(GATE_FOR.get(job, GATE_FILE)).rstrip() + "\n" + _read(f"{job}.sql")
 
 
 def reference_sql() -> dict[str, str]:
