@@ -126,6 +126,8 @@ def iqr_fences_of(enc: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
             F.count_if((amount < F.col("lower_bound")) | (amount > F.col("upper_bound"))).alias("outlier_count")
         ).withColumnRenamed("n", "valid_billing_count")
     else:
+        # One small row read by several scalar subqueries: materialise it once.
+        fences = fences.checkpoint(eager=True)
         lower = fences.select("lower_bound").scalar()
         upper = fences.select("upper_bound").scalar()
         counted = ranked.agg(
@@ -153,7 +155,7 @@ def iqr_outlier_rows(enc: DataFrame) -> DataFrame:
     """
     detail = [*ENCOUNTER_DETAIL_COLUMNS, "received_at"]
     ranked = rank_values(valid_bills(enc).select(*detail), "billing_amount")
-    fences = _fences(ranked, [])
+    fences = _fences(ranked, []).checkpoint(eager=True)  # one row, read by two scalar subqueries
     lower = fences.select("lower_bound").scalar()
     upper = fences.select("upper_bound").scalar()
     amount = F.col("billing_amount")
