@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardbook.operators.audit import fk_orphans, missing_columns, null_counts
 from wardbook.plans import billing, bundles, checks, dashboard, requests
 from wardbook.plans.filters import NO_FILTERS, DashboardFilters
-from wardbook.plans.ingest import encounter_table, run_gate, with_encounter_ids
+from wardbook.plans.ingest import Gate, encounter_table, run_gate, with_encounter_ids
 from wardbook.plans.load import (
     DIMENSION,
     ENCOUNTERS,
@@ -60,7 +60,8 @@ IQR_EXAMPLE_FILTERS = DashboardFilters(dt.date(2021, 1, 1), dt.date(2022, 12, 31
 MIN_EMERGENCY_CONDITION_COUNT = 1000
 
 
-def gate_of(spark: SparkSession, data_dir: str, normalise_case: bool = False):
+def gate_of(spark: SparkSession, data_dir: str, normalise_case: bool = False) -> Gate:
+    """The (lazy) ingest gate over the intake tables of ``data_dir``, after the required-column check."""
     admissions = require_columns(read_admission_records(spark, data_dir))
     return run_gate(admissions, read_condition_catalog(spark, data_dir), normalise_case)
 
