@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.llm.exact_dedup import exact_duplicates
+from wardbook.llm.jaccard_join import near_duplicates
+from wardbook.llm.substring_dedup import repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +16,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which document with the same text stays."""
     return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest document it is connected to by five-word similarity of 0.8 or more."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, what is left without passages of 50 words or more that an earlier document holds."""
+    return repeated_passages(_table(spark, data_dir, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -15,20 +16,23 @@ _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.ui
 _SHIFT = np.uint64(31)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One 64-bit fingerprint for each word ``[^\\x20\\x09-\\x0D]+`` of a UTF-8 text.
+def word_blocks(text: bytes) -> Iterator[list[bytes]]:
+    """The words ``[^\\x20\\x09-\\x0D]+`` of a UTF-8 text, in lists of about a megabyte.
 
-    The text is split in blocks that end at white space, so a very long text
-    needs eight bytes a word beside itself and never a list of all its words.
+    Blocks end at white space, so a very long text never becomes one list.
     """
-    parts, at = [], 0
+    at = 0
     while at < len(text):
         end = len(text)
         if at + _BLOCK < end and (space := _SPACE.search(text, at + _BLOCK)):
             end = space.start()
-        words = text[at:end].split()
-        parts.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
+        yield text[at:end].split()
         at = end
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """One 64-bit fingerprint for each word of a UTF-8 text."""
+    parts = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in word_blocks(text)]
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
