@@ -166,31 +166,27 @@ def near_duplicates(
     schema = "id long, n_shingles long, set_id binary, group_id long, prefix array<long>"
     described = staged(docs.mapInArrow(_prefixes(length, percent, common), schema), "prefixes")
 
-    # One member stands for all texts with the same set.
+    # One member stands for all texts with the same set, and one for all sets with the same prefix.
     linked = described.where("n_shingles > 0 and id is not null")
     same = linked.groupBy("set_id").agg(F.min("id").alias("member"), F.count("*").alias("n"))
-    copies = staged(linked.join(staged(same.where("n > 1"), "same-sets"), "set_id").where("id <> member"), "copies")
+    copies = staged(linked.select("id", "set_id").join(staged(same.where("n > 1"), "same-sets"), "set_id").where("id <> member"), "copies")
     single = linked.join(copies.select("id").distinct(), "id", "left_anti")
     members = staged(single.select("id", "group_id", "n_shingles"), "members")
+    first = members.groupBy("group_id").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    within = members.join(staged(first.where("n > 1"), "groups"), "group_id").where("id <> first")
+    within = staged(within.select(F.col("first").alias("a"), F.col("id").alias("b")), "group-members")
 
     # Groups that share a prefix shingle with another group.
-    groups = single.groupBy("group_id").agg(F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"))
-    posted = groups.select("group_id", "n", F.explode("prefix").alias("shingle"))
-    shared = posted.groupBy("shingle").agg(F.count("*").alias("n_groups"), F.min("group_id").alias("star"))
-    shared = staged(shared.where("n_groups > 1").select("shingle", "star"), "shared-shingles")
-    posted = staged(posted.join(shared, "shingle"), "shared-postings")
-
-    # First pass: members with the first of their group, groups with one partner a shingle.
-    first = members.groupBy("group_id").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    first = staged(first, "groups")
-    within = members.join(first.where("n > 1"), "group_id").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    size = first.join(members.select(F.col("id").alias("first"), "n_shingles"), "first").select("group_id", "first", "n_shingles")
-    size = staged(size, "group-sizes")
-    near = posted.where("group_id <> star").select("group_id", "star").distinct()
-    near = near.join(size, "group_id").join(
-        size.select(F.col("group_id").alias("star"), F.col("first").alias("b"), F.col("n_shingles").alias("m")), "star"
-    )
-    near = near.where(_fits("n_shingles", "m", percent)).select(F.least("first", "b").alias("a"), F.greatest("first", "b").alias("b"))
+    others = staged(copies.select("id").union(within.select(F.col("b").alias("id"))).distinct(), "represented")
+    groups = linked.join(others, "id", "left_anti").select("id", "group_id", F.col("n_shingles").alias("n"), "prefix")
+    posted = groups.select("id", "group_id", "n", F.explode("prefix").alias("shingle"))
+    shared = posted.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
+    posted = staged(posted.join(staged(shared.select("shingle"), "shared-shingles"), "shingle"), "shared-postings")
+
+    # First pass: members with the first of their group, groups with one partner for each shingle.
+    star = posted.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("star"))
+    near = posted.join(staged(star.select("shingle", "star.*").toDF("shingle", "a", "m"), "stars"), "shingle")
+    near = _promising(near.where("id <> a").select("a", F.col("id").alias("b"), "n", "m"), percent)
     links = _similar(within.union(near).distinct(), docs, length, percent)
 
     # Second pass: whatever still shares a shingle across two components.
@@ -207,9 +203,18 @@ def near_duplicates(
     )
 
 
-def _fits(n: str, m: str, percent: int):
-    """Whether two set sizes allow the threshold."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+def _promising(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that may reach the threshold, from one row for each prefix shingle they share.
+
+    Of the two sets, the one whose prefix ends first in the shared order has no
+    more in common with the other than the shared part of its prefix and all that
+    follows it.
+    """
+    low, high = F.least("n", "m"), F.greatest("n", "m")
+    after = F.ceil(high * percent / 100) - 1
+    reach = F.least(F.col("shared") + after, low)
+    pairs = met.where(low * 100 >= high * percent).groupBy("a", "b", "n", "m").agg(F.count("*").alias("shared"))
+    return pairs.where(reach * (100 + percent) >= (low + high) * percent).select("a", "b")
 
 
 def _across(posted: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
@@ -224,5 +229,7 @@ def _across(posted: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     pairs = held.withColumnRenamed("component", "c").join(held.withColumnRenamed("component", "d"), "shingle").where("c < d")
     one = mixed.select("shingle", F.col("component").alias("c"), F.col("id").alias("x"), F.col("n_shingles").alias("n"))
     two = mixed.select("shingle", F.col("component").alias("d"), F.col("id").alias("y"), F.col("n_shingles").alias("m"))
-    met = pairs.join(one, ["shingle", "c"]).join(two, ["shingle", "d"]).where(_fits("n", "m", percent))
-    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    met = pairs.join(one, ["shingle", "c"]).join(two, ["shingle", "d"])
+    ordered = F.col("x") < F.col("y")
+    met = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.when(ordered, F.col("n")).otherwise(F.col("m")).alias("n"), F.when(ordered, F.col("m")).otherwise(F.col("n")).alias("m"))
+    return _promising(met, percent)
