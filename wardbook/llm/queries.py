@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardbook.llm.decontamination import benchmark_matches
 from wardbook.llm.exact_dedup import exact_duplicates
 from wardbook.llm.jaccard_join import near_duplicates
+from wardbook.llm.sentencepiece_codec import encoded
+from wardbook.llm.stages import TOXIC_SCORE, learning_labels, tokenizer_model
 from wardbook.llm.substring_dedup import repeated_passages
+from wardbook.llm.toxicity import toxicity, toxicity_model
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +31,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, what is left without passages of 50 words or more that an earlier document holds."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edits."""
+    return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    scored = toxicity(docs, toxicity_model(docs, learning_labels(_table(spark, data_dir, "labels"))))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, decoded again and compared with the original library."""
+    return encoded(_table(spark, data_dir, "documents"), tokenizer_model())
