@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wardbook.llm.decontamination import benchmark_matches
 from wardbook.llm.exact_dedup import exact_duplicates
 from wardbook.llm.jaccard_join import near_duplicates
+from wardbook.llm.pii import personal_data, personal_data_digest
+from wardbook.llm.secrets import secret_digest, secrets
 from wardbook.llm.sentencepiece_codec import encoded
 from wardbook.llm.stages import TOXIC_SCORE, learning_labels, tokenizer_model
 from wardbook.llm.substring_dedup import repeated_passages
@@ -49,3 +51,13 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, decoded again and compared with the original library."""
     return encoded(_table(spark, data_dir, "documents"), tokenizer_model())
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many secrets it holds and where."""
+    return secret_digest(secrets(_table(spark, data_dir, "documents")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much personal data it holds and where."""
+    return personal_data_digest(personal_data(_table(spark, data_dir, "documents")))
