@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from wardbook.llm.decontamination import benchmark_matches
 from wardbook.llm.exact_dedup import exact_duplicates
 from wardbook.llm.jaccard_join import near_duplicates
+from wardbook.llm.language_id import language_model, languages
 from wardbook.llm.pii import personal_data, personal_data_digest
 from wardbook.llm.secrets import secret_digest, secrets
 from wardbook.llm.sentencepiece_codec import encoded
-from wardbook.llm.stages import TOXIC_SCORE, learning_labels, tokenizer_model
+from wardbook.llm.stages import TOXIC_SCORE, learning_labels, tokenizer_file
 from wardbook.llm.substring_dedup import repeated_passages
+from wardbook.llm.training_order import training_order
 from wardbook.llm.toxicity import toxicity, toxicity_model
 
 
@@ -50,7 +52,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, decoded again and compared with the original library."""
-    return encoded(_table(spark, data_dir, "documents"), tokenizer_model())
+    return encoded(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +63,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much personal data it holds and where."""
     return personal_data_digest(personal_data(_table(spark, data_dir, "documents")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages(docs, language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def shuffled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in a shuffled training order."""
+    return training_order(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), key=20)

@@ -22,9 +22,9 @@ from wardbook.llm.toxicity import toxicity, toxicity_model
 TOXIC_SCORE = 0.3
 
 
-def tokenizer_model(folder: str | None = None) -> bytes:
-    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -61,4 +61,4 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document."""
-    return encoded(docs, tokenizer_model())
+    return encoded(docs, tokenizer_file("piece_bpe_32k.model"))
