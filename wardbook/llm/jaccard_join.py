@@ -179,7 +179,7 @@ def near_duplicates(
     # Groups that share a prefix shingle with another group.
     others = staged(copies.select("id").union(within.select(F.col("b").alias("id"))).distinct(), "represented")
     groups = linked.join(others, "id", "left_anti").select("id", "group_id", F.col("n_shingles").alias("n"), "prefix")
-    posted = groups.select("id", "group_id", "n", F.explode("prefix").alias("shingle"))
+    posted = groups.select("id", "group_id", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = posted.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
     posted = staged(posted.join(staged(shared.select("shingle"), "shared-shingles"), "shingle"), "shared-postings")
 
@@ -193,7 +193,7 @@ def near_duplicates(
     found = components(links)
     placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
     placed = staged(placed.select("id", "group_id", "n_shingles", "component"), "placed")
-    rest = _across(posted.select("shingle", "group_id"), placed, percent)
+    rest = _across(posted.select("shingle", "group_id", "place"), placed, percent)
     more = _similar(rest.join(links, ["a", "b"], "left_anti"), docs, length, percent)
 
     links = links.union(more).union(copies.select(F.col("member").alias("a"), F.col("id").alias("b")))
@@ -227,9 +227,14 @@ def _across(posted: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     mixed = staged(at.join(ends.where("low < high").select("shingle"), "shingle"), "mixed-postings")
     held = mixed.select("shingle", "component").distinct()
     pairs = held.withColumnRenamed("component", "c").join(held.withColumnRenamed("component", "d"), "shingle").where("c < d")
-    one = mixed.select("shingle", F.col("component").alias("c"), F.col("id").alias("x"), F.col("n_shingles").alias("n"))
-    two = mixed.select("shingle", F.col("component").alias("d"), F.col("id").alias("y"), F.col("n_shingles").alias("m"))
-    met = pairs.join(one, ["shingle", "c"]).join(two, ["shingle", "d"])
-    ordered = F.col("x") < F.col("y")
-    met = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.when(ordered, F.col("n")).otherwise(F.col("m")).alias("n"), F.when(ordered, F.col("m")).otherwise(F.col("n")).alias("m"))
-    return _promising(met, percent)
+    columns = ["id", "n_shingles", "place"]
+    one = mixed.select("shingle", F.col("component").alias("c"), *[F.col(x).alias(y) for x, y in zip(columns, ["a", "n", "i"], strict=True)])
+    two = mixed.select("shingle", F.col("component").alias("d"), *[F.col(x).alias(y) for x, y in zip(columns, ["b", "m", "j"], strict=True)])
+    # The first shingle that two similar sets share leaves enough room behind it in both.
+    room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    met = pairs.join(one, ["shingle", "c"]).join(two, ["shingle", "d"]).where(room & near)
+    met = staged(met.select("a", "b").distinct(), "met")
+    shared = met.join(one.select("a", "n", "shingle"), "a").join(two.select("b", "m", "shingle"), ["b", "shingle"])
+    ends = _promising(shared, percent)
+    return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
