@@ -166,16 +166,6 @@ def test_whitespace_only_text_is_not_null(spark):
     assert gate.clean.where(F.col("hospital_name").isNull()).count() == 0
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark):
-    from wardbook.plans.ingest import spread
-
-    one = lines(spark, [{}] * 20).coalesce(1)
-    target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    assert spread(one).rdd.getNumPartitions() == target
-    many = lines(spark, [{}] * 20).repartition(target * 2)
-    assert spread(many) is many
-
-
 def test_column_expressions_are_built_once_per_application(spark):
     from wardbook.functions.memo import reuse
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from wardbook.plans.load import DIMENSION, ENCOUNTERS, QUARANTINE, LoadCheckError, load_encounters, read_table
+from wardbook.plans.load import DIMENSION, ENCOUNTERS, QUARANTINE, LoadCheckError, enrich, load_encounters, read_table
 from wardbook.sources.tables import MissingColumnsError, read_admission_records, read_condition_catalog
 
 
@@ -40,6 +40,19 @@ def test_short_catalog_fails_the_checks(spark, data_root, scratch):
         load_encounters(raw.where("medical_condition not like '%Obesity%'"), cat.where("condition_name <> 'Obesity'"), scratch)
 
 
+def test_a_refused_load_leaves_the_earlier_tables(spark, data_root, scratch):
+    path = f"{data_root}/sf0.001"
+    raw, cat = read_admission_records(spark, path), read_condition_catalog(spark, path)
+    load_encounters(raw, cat, scratch)
+    names = lambda: enrich(read_table(spark, scratch, ENCOUNTERS), read_table(spark, scratch, DIMENSION)).groupBy("condition_name").count()
+    before, expected = names(), sorted(names().collect())
+    with pytest.raises(Exception, match="unknown condition name"):
+        load_encounters(raw, cat.where("condition_name <> 'Arthritis'"), scratch)
+    assert sorted(names().collect()) == expected
+    load_encounters(raw.limit(50), cat, scratch)
+    assert sorted(before.collect()) == expected
+
+
 def test_load_can_drop_exact_duplicates(spark, data_root, scratch):
     path = f"{data_root}/sf0.001"
     raw, cat = read_admission_records(spark, path), read_condition_catalog(spark, path)

@@ -21,6 +21,7 @@ from wardbook.operators.audit import fk_orphans, missing_columns, null_counts
 from wardbook.plans import billing, bundles, checks, dashboard, requests
 from wardbook.plans.filters import NO_FILTERS, DashboardFilters
 from wardbook.plans.ingest import Gate, encounter_table, run_gate, with_encounter_ids
+from wardbook.plans.ingest import condition_dimension as dimension_of
 from wardbook.plans.load import (
     DIMENSION,
     ENCOUNTERS,
@@ -31,7 +32,7 @@ from wardbook.plans.load import (
     write_dimension,
 )
 from wardbook.schema import ENCOUNTER_COLUMNS, REQUIRED_RAW_COLUMNS
-from wardbook.session import ensure_checkpoint_dir, work_dir
+from wardbook.session import ensure_checkpoint_dir, new_work_dir
 from wardbook.sources.tables import (
     read_admission_records,
     read_condition_catalog,
@@ -323,7 +324,7 @@ def known_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition names of the dimension, sorted."""
-    return dashboard.known_conditions(gate_of(spark, data_dir).dimension)
+    return dashboard.known_conditions(dimension_of(read_condition_catalog(spark, data_dir)))
 
 
 def filter_cube_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,14 +344,14 @@ def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load (write, verify) and return the written encounter table."""
-    out = work_dir(spark, "encounter_ingest")
+    out = new_work_dir(spark, "encounter_ingest")
     load_encounters(read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), out)
     return read_table(spark, out, ENCOUNTERS)
 
 
 def ingest_title_case_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load with category text in Title Case before validation."""
-    out = work_dir(spark, "ingest_title_case_variant")
+    out = new_work_dir(spark, "ingest_title_case_variant")
     load_encounters(
         read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), out, normalise_case=True
     )
@@ -364,7 +365,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table and return it read back."""
-    out = work_dir(spark, "quarantine_rows")
+    out = new_work_dir(spark, "quarantine_rows")
     gate = gate_of(spark, data_dir)
     gate.quarantine.write.mode("overwrite").parquet(f"{out}/{QUARANTINE}")
     return read_table(spark, out, QUARANTINE)
@@ -372,8 +373,8 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the condition dimension and return it read back."""
-    out = work_dir(spark, "condition_dimension")
-    return write_dimension(gate_of(spark, data_dir).dimension, out)
+    out = new_work_dir(spark, "condition_dimension")
+    return write_dimension(dimension_of(read_condition_catalog(spark, data_dir)), out)
 
 
 def encounter_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +433,7 @@ def privacy_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the written encounter, dimension and quarantine tables after a load."""
-    out = work_dir(spark, "table_counts")
+    out = new_work_dir(spark, "table_counts")
     load_encounters(read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), out)
     return checks.table_counts(spark, out, [ENCOUNTERS, DIMENSION, QUARANTINE])
 
@@ -442,7 +443,7 @@ def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconciliation(
         read_admission_records(spark, data_dir),
         read_condition_catalog(spark, data_dir),
-        work_dir(spark, "reconciliation_checks"),
+        new_work_dir(spark, "reconciliation_checks"),
     )
 
 
@@ -489,5 +490,5 @@ def dashboard_bundle_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard result as header CSV and list what was written."""
-    out = work_dir(spark, "dashboard_csv_export")
+    out = new_work_dir(spark, "dashboard_csv_export")
     return bundles.export_csv(bundles.dashboard_bundle(checkpointed_encounters(spark, data_dir)), out)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardbook.schema import ADMISSION_TYPES, GENDERS, MAX_FILTER_LENGTH
 
-_LOOSE_DATE = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$")
+_LOOSE_DATE = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\Z")
 
 # Order in which filter problems are reported; the first one found wins.
 FILTER_ERRORS = (

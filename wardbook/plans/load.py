@@ -1,8 +1,10 @@
 """The load: run the gate and write the dimension, encounters and quarantine, then verify.
 
-Every table is written with ``mode("overwrite")``: a rerun (also after a stop
-half-way) replaces earlier contents and leaves the same tables. The checks
-read the written tables back, not the job's memory:
+Every load writes its tables to a new folder and checks them there. Only when all
+checks pass does a row in the ``loads`` table make them current, so a refused or
+broken load leaves the earlier tables and their condition names as they were, and
+readers of an earlier load can go on. The checks read the written tables back, not
+the job's memory:
 
 * no clean encounter references a condition id missing from the dimension;
 * the written encounter count equals the gate's kept-line count;
@@ -14,8 +16,11 @@ A failed check raises :class:`LoadCheckError`.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ RETAINED_COLUMNS = tuple(c for c in ENCOUNTER_COLUMNS if c not in ("encounter_id
 ENCOUNTERS = "encounters"
 DIMENSION = "ref_medical_condition"
 QUARANTINE = "quarantine"
+LOADS = "loads"
 
 
 class LoadCheckError(RuntimeError):
@@ -98,7 +104,10 @@ def load_encounters(
     strict: bool = True,
     drop_exact_duplicates: bool = False,
 ) -> LoadResult:
-    """Check columns, gate the intake, write all three tables, verify them, and report counts.
+    """Check columns, gate the intake, write all three tables, verify them, make them current, and report counts.
+
+    The result's ``out_dir`` is the folder of this load; :func:`read_table` on
+    ``out_dir`` finds the latest accepted one.
 
     The gated frame is persisted for the duration of the load so the intake is
     parsed once for the encounters, the quarantine and the report; it is
@@ -109,6 +118,7 @@ def load_encounters(
     """
     spark = admissions.sparkSession
     require_columns(admissions)
+    store, out_dir = out_dir, f"{out_dir.rstrip('/')}/load-{uuid4().hex}"
     base = run_gate(admissions, catalog, normalise_case)
     dim = write_dimension(base.dimension, out_dir)
     gate = run_gate(admissions, normalise_case=normalise_case, dimension=dim).persisted()
@@ -130,8 +140,22 @@ def load_encounters(
     failed = [c for c in checks if not c[3]]
     if strict and failed:
         raise LoadCheckError("load checks failed: " + ", ".join(f"{n} expected {e} got {a}" for n, e, a, _ in failed))
+    accepted = spark.createDataFrame([(out_dir, time.time_ns())], "folder string, loaded_at long")
+    accepted.coalesce(1).write.mode("append").parquet(table_path(store, LOADS))
     return LoadResult(out_dir, report, checks)
 
 
+def current_load(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the latest accepted load, or ``out_dir`` itself if its tables were written there directly."""
+    try:
+        loads = spark.read.parquet(table_path(out_dir, LOADS))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return out_dir
+    return loads.agg(F.max_by("folder", "loaded_at")).first()[0]
+
+
 def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(out_dir, table))
+    """A table of the latest accepted load."""
+    return spark.read.parquet(table_path(current_load(spark, out_dir), table))

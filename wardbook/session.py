@@ -10,6 +10,7 @@ not survive the loss of an executor.
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for one job's written tables, under the shared root."""
     return f"{shared_root(spark)}/wardbook/{name}"
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run of a job, so results of earlier runs stay readable."""
+    return f"{work_dir(spark, name)}/run-{uuid4().hex}"
