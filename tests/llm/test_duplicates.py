@@ -27,6 +27,17 @@ def corpus(seed=5):
     return [*texts, None, "", " ", "one", "ONE", "x" * 40_000, "y " * 9_000]
 
 
+def edited_copies(seed=6):
+    """Made-up copies of one text, each with its own edits: many are near the text, few near each other."""
+    draw = random.Random(seed)
+    original = [f"v{i}" for i in range(150)]
+    return [
+        " ".join(f"edit{copy}" if i in edits else word for i, word in enumerate(original[: 150 - copy % 4]))
+        for copy in range(60)
+        for edits in [draw.sample(range(150), copy % 7)]
+    ]
+
+
 def test_exact_duplicates_match_grouping_by_text(table):
     texts = [re.sub(SPACE, " ", text or "") for text in corpus()]
     for block in (7, 16384):
@@ -47,8 +58,9 @@ def test_names_that_clash_are_drawn_again(table):
     assert {row.doc_id: row.keep_id for row in rows} == {0: 0, 1: 1, 2: 0}
 
 
-def test_near_duplicates_match_all_pairs(table):
-    texts, sets = corpus(), []
+@pytest.mark.parametrize("make", [corpus, edited_copies])
+def test_near_duplicates_match_all_pairs(table, make):
+    texts, sets = make(), []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())

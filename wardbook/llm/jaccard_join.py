@@ -11,12 +11,15 @@ how many candidates there are, never which links are found.
 
 Only components are asked for, so members that are connected already need no
 more comparisons. A first pass compares each group with one partner for every
-prefix shingle; a second compares everything that still shares a shingle across
-two components. A cluster of n copies thus costs about n comparisons, not n².
+prefix shingle: the text with the fewest rarer shingles before it, so of many edited
+copies the one closest to the rest. A second compares everything that still shares a
+shingle across two components. A cluster of n copies thus costs about n comparisons,
+not n².
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -184,8 +187,9 @@ def near_duplicates(
     posted = staged(posted.join(staged(shared.select("shingle"), "shared-shingles"), "shingle"), "shared-postings")
 
     # First pass: members with the first of their group, groups with one partner for each shingle.
-    star = posted.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("star"))
-    near = posted.join(staged(star.select("shingle", "star.*").toDF("shingle", "a", "m"), "stars"), "shingle")
+    star = posted.groupBy("shingle").agg(F.min(F.struct("place", "id", "n")).alias("star"))
+    star = star.select("shingle", F.col("star.id").alias("a"), F.col("star.n").alias("m"))
+    near = posted.join(staged(star, "stars"), "shingle")
     near = _promising(near.where("id <> a").select("a", F.col("id").alias("b"), "n", "m"), percent)
     links = _similar(within.union(near).distinct(), docs, length, percent)
 
@@ -217,6 +221,23 @@ def _promising(met: DataFrame, percent: int) -> DataFrame:
     return pairs.where(reach * (100 + percent) >= (low + high) * percent).select("a", "b")
 
 
+def _with_room(posted: DataFrame, percent: int) -> DataFrame:
+    """The postings that may be the first shingle shared with a similar set.
+
+    Too few shingles follow the others in their set to reach the threshold even
+    with the smallest set of a similar size that has this shingle.
+    """
+    # Classes a little wider than the largest ratio of two similar sizes, so that these are at most one class apart.
+    size_class = F.floor(F.log("n_shingles") / math.log(101 / percent))
+    posted = posted.withColumn("class", size_class)
+    least = posted.groupBy("shingle", "class").agg(F.min("n_shingles").alias("least"))
+    around = F.explode(F.array(*[F.col("class") + i for i in (-1, 0, 1)])).alias("class")
+    least = least.select("shingle", "least", around).groupBy("shingle", "class").agg(F.min("least").alias("least"))
+    n, partner = F.col("n_shingles"), F.greatest("least", F.ceil(F.col("n_shingles") * percent / 100))
+    room = (n - F.col("place")) * (100 + percent) >= (n + partner) * percent
+    return posted.join(staged(least, "least-sizes"), ["shingle", "class"]).where(room).drop("class", "least")
+
+
 def _across(posted: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of members in different components that share a prefix shingle.
 
@@ -225,16 +246,18 @@ def _across(posted: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     at = staged(posted.join(placed, "group_id").drop("group_id"), "placed-postings")
     ends = at.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = staged(at.join(ends.where("low < high").select("shingle"), "shingle"), "mixed-postings")
-    held = mixed.select("shingle", "component").distinct()
+    roomy = staged(_with_room(mixed, percent), "postings-with-room")
+    held = roomy.select("shingle", "component").distinct()
     pairs = held.withColumnRenamed("component", "c").join(held.withColumnRenamed("component", "d"), "shingle").where("c < d")
-    columns = ["id", "n_shingles", "place"]
-    one = mixed.select("shingle", F.col("component").alias("c"), *[F.col(x).alias(y) for x, y in zip(columns, ["a", "n", "i"], strict=True)])
-    two = mixed.select("shingle", F.col("component").alias("d"), *[F.col(x).alias(y) for x, y in zip(columns, ["b", "m", "j"], strict=True)])
+    one = roomy.select("shingle", F.col("component").alias("c"), F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("place").alias("i"))
+    two = roomy.select("shingle", F.col("component").alias("d"), F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("place").alias("j"))
     # The first shingle that two similar sets share leaves enough room behind it in both.
     room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     met = pairs.join(one, ["shingle", "c"]).join(two, ["shingle", "d"]).where(room & near)
     met = staged(met.select("a", "b").distinct(), "met")
-    shared = met.join(one.select("a", "n", "shingle"), "a").join(two.select("b", "m", "shingle"), ["b", "shingle"])
+    # What they share is counted over all postings, with room or without.
+    one, two = (mixed.select("shingle", F.col("id").alias(x), F.col("n_shingles").alias(y)) for x, y in ("an", "bm"))
+    shared = met.join(one, "a").join(two, ["b", "shingle"])
     ends = _promising(shared, percent)
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
