@@ -96,3 +96,22 @@ def test_kpi_per_request_outside_the_data_span(spark, data_root):
     assert got[1]["total_encounters"] == 0 and got[1]["avg_los_days"] is None and got[1]["min_admission_date"] is None
     assert got[2]["total_encounters"] == 0
     assert got[3]["total_encounters"] == gate.clean.count()
+
+
+def test_kpi_per_request_takes_huge_bills_and_repeated_requests(spark, data_root):
+    clean = jobs.gate_of(spark, f"{data_root}/sf0.001").clean
+    # a bill made up for the test, too large for an exact decimal
+    huge = clean.limit(1).withColumns({"billing_amount": F.lit(1e30), "billing_is_valid": F.lit(1)})
+    clean = clean.unionByName(huge)
+    absent = ["error", "condition", "admission_type", "insurance_provider", "gender"]
+    reqs = spark.range(200).select(
+        F.col("id").alias("request_id"), F.lit(True).alias("is_valid"),
+        *[F.lit(None).cast("date").alias(c) for c in ("start_date", "end_date")],
+        *[F.lit(None).cast("string").alias(c) for c in absent],
+    )
+    got = [tuple(r) for r in kpi_per_request(reqs, daily_measures(clean)).collect()]
+    assert sorted(r[0] for r in got) == list(range(200))
+    wanted = tuple(dashboard.kpi_summary(clean).first())
+    (answer,) = {r[1:] for r in got}
+    assert answer[2] == pytest.approx(wanted[2], rel=1e-12)
+    assert normalised([answer[:2] + answer[3:]]) == normalised([wanted[:2] + wanted[3:]])

@@ -38,6 +38,8 @@ CATEGORICAL = (
 )
 # Running-total measures and the money scale used for exact differences.
 MONEY = "decimal(38,10)"
+#: Bills from this amount on are summed as doubles; exact sums of smaller ones can't overflow ``MONEY``.
+LARGE_BILL = 1e15
 # Stand-ins for an absent start or end date: before and after every admission.
 EARLIEST = "0001-01-01"
 LATEST = "9999-12-31"
@@ -101,19 +103,23 @@ def daily_measures(clean: DataFrame) -> DataFrame:
     """Additive measures per (admission day, condition, admission type, insurer, gender).
 
     Money is summed as an exact decimal so that differences of running totals
-    are exact. The result is checkpointed: every later step (known insurers,
-    the date span, the roll-ups) reads this small table, not the encounters.
+    are exact. Bills of ``LARGE_BILL`` or more are summed apart, as doubles, to
+    about 16 digits of the largest. The result is checkpointed: every later step
+    (known insurers, the date span, the roll-ups) reads this small table, not the
+    encounters.
     """
     ensure_checkpoint_dir(clean.sparkSession)
     c = F.col
     valid = c("billing_is_valid") == 1
+    large = c("billing_amount") >= LARGE_BILL
     return (
         clean.groupBy("admission_date", *[col for _, col in CATEGORICAL])
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("length_of_stay_days").cast("bigint").alias("los"),
             F.count_if(valid).cast("bigint").alias("vn"),
-            F.sum(F.when(valid, c("billing_amount").cast(MONEY))).alias("vsum"),
+            F.sum(F.when(valid & ~large, F.when(~large, c("billing_amount")).cast(MONEY))).alias("vsum"),
+            F.sum(F.when(valid & large, c("billing_amount")).otherwise(0.0)).alias("vlarge"),
             F.count_if(c("billing_is_valid") == 0).cast("bigint").alias("inv"),
         )
         .checkpoint(eager=True)
@@ -129,7 +135,7 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
     """
     c = F.col
     cats = [col for _, col in CATEGORICAL]
-    measures = ["n", "los", "vn", "vsum", "inv"]
+    measures = ["n", "los", "vn", "vsum", "vlarge", "inv"]
     # Every day-cube row stands for itself under each of the 16 patterns of
     # present/absent categorical filters (absent fields blanked).
     every_pattern = F.explode(F.array(*[F.lit(p) for p in range(1 << len(cats))])).alias("_pattern")
@@ -159,18 +165,22 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
     first = F.coalesce(c("start_date"), F.lit(EARLIEST).cast("date"))
     last = F.coalesce(c("end_date"), F.lit(LATEST).cast("date"))
     bounded = reqs.select("request_id", *keys, first.alias("_first"), last.alias("_last"))
+    # Requests that ask the same are looked up once.
+    question = F.struct(*keys, "_first", "_last")
+    bounded = bounded.withColumn("_question", F.to_json(question))
+    asked = bounded.select("_question", *keys, "_first", "_last").distinct()
 
     # Points per filter combination some request uses: the days with data plus
     # the requests' first and last days. Their number is bounded by the days
     # of the calendar per combination, however many requests share one.
-    # Only cube rows of a requested combination are kept, before any summing:
-    # the distinct combinations are few (at most 7*4*6*3) and are broadcast.
-    combos = F.broadcast(bounded.select(*keys).distinct())
+    # Only cube rows of a requested combination are kept, before any summing.
+    combos = asked.select(*keys).distinct()
     data = keyed.join(combos, [keyed[k].eqNullSafe(combos[k]) for k in keys], "left_semi")
-    zeros = [F.lit(0).cast("bigint").alias(m) for m in measures if m != "vsum"]
-    ends = bounded.select(*keys, F.col("_first").alias("admission_date")).unionByName(
-        bounded.select(*keys, F.col("_last").alias("admission_date"))
-    ).distinct().select(*keys, "admission_date", *zeros, F.lit(0).cast(MONEY).alias("vsum"))
+    types = {"vsum": MONEY, "vlarge": "double"}
+    zeros = [F.lit(0).cast(types.get(m, "bigint")).alias(m) for m in measures]
+    ends = asked.select(*keys, F.col("_first").alias("admission_date")).unionByName(
+        asked.select(*keys, F.col("_last").alias("admission_date"))
+    ).distinct().select(*keys, "admission_date", *zeros)
     points = (
         data.select(*keys, "admission_date", *measures)
         .unionByName(ends)
@@ -179,7 +189,7 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
     w = Window.partitionBy(*keys).orderBy("admission_date")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    upto, before = (w.rowsBetween(Window.unboundedPreceding, i) for i in (0, -1))
     # "first day with data from here on" as a running frame in reverse order:
     # a frame reaching unbounded following would be recomputed for every row.
     after = Window.partitionBy(*keys).orderBy(F.desc("admission_date")).rowsBetween(Window.unboundedPreceding, 0)
@@ -188,15 +198,15 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
         *keys,
         "admission_date",
         *[F.sum(m).over(upto).alias(f"through_{m}") for m in measures],
-        *[(F.sum(m).over(upto) - c(m)).alias(f"before_{m}") for m in measures],
+        *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"before_{m}") for m in measures],
         F.min(present).over(after).alias("next_day"),
         F.max(present).over(upto).alias("prev_day"),
     )
 
-    # One lookup per request end: the running totals just before its first day
-    # and at its last day, found by one equi-join and folded back per request.
-    ends_of_requests = bounded.select(
-        "request_id",
+    # One lookup per end of a question: the running totals just before its first day
+    # and at its last day, found by one equi-join and folded back per question.
+    ends_of_questions = asked.select(
+        "_question",
         *keys,
         F.explode(
             F.array(
@@ -204,15 +214,15 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
                 F.struct(F.lit(1).alias("side"), F.col("_last").alias("day")),
             )
         ).alias("_end"),
-    ).select("request_id", *keys, F.col("_end.side").alias("_side"), F.col("_end.day").alias("_day"))
-    hits = ends_of_requests.join(
+    ).select("_question", *keys, F.col("_end.side").alias("_side"), F.col("_end.day").alias("_day"))
+    hits = ends_of_questions.join(
         totals,
-        [ends_of_requests[k].eqNullSafe(totals[k]) for k in keys]
-        + [ends_of_requests["_day"] == totals["admission_date"]],
+        [ends_of_questions[k].eqNullSafe(totals[k]) for k in keys]
+        + [ends_of_questions["_day"] == totals["admission_date"]],
         "left",
     )
     at_first, at_last = c("_side") == 0, c("_side") == 1
-    looked = hits.groupBy("request_id").agg(
+    looked = hits.groupBy("_question").agg(
         F.max(F.when(at_first, c("_day"))).alias("_first"),
         F.max(F.when(at_last, c("_day"))).alias("_last"),
         *[F.max(F.when(at_first, c(f"before_{m}"))).alias(f"b_{m}") for m in measures],
@@ -225,13 +235,14 @@ def kpi_per_request(valid_requests: DataFrame, daily: DataFrame) -> DataFrame:
     def diff(m: str) -> Column:
         return F.when(empty, F.lit(0)).otherwise(F.coalesce(c(f"t_{m}") - c(f"b_{m}"), F.lit(0)))
 
-    n, los, vn, vsum, inv = (diff(m) for m in measures)
-    return looked.select(
-        "request_id",
+    n, los, vn, vsum, vlarge, inv = (diff(m) for m in measures)
+    answers = looked.select(
+        "_question",
         n.cast("bigint").alias("total_encounters"),
         round2(F.when(n > 0, los / n)).alias("avg_los_days"),
-        round2(F.when(vn > 0, (vsum / vn).cast("double"))).alias("avg_billing_amount"),
+        round2(F.when(vn > 0, (vsum / vn).cast("double") + vlarge / vn)).alias("avg_billing_amount"),
         F.when(~empty & (c("next_day") <= c("_last")), c("next_day")).alias("min_admission_date"),
         F.when(~empty & (c("prev_day") >= c("_first")), c("prev_day")).alias("max_admission_date"),
         inv.cast("bigint").alias("invalid_billing_count"),
     )
+    return bounded.select("request_id", "_question").join(answers, "_question").drop("_question")
