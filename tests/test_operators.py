@@ -19,6 +19,7 @@ from wardbook.operators import (
     share_of_total,
     top_k,
 )
+from wardbook.operators.audit import fk_orphans
 
 
 def test_sequential_ids_are_gap_free_in_order_with_ties_and_groups(spark):
@@ -149,3 +150,10 @@ def test_conform_and_category_rank(spark):
     assert out.schema == schema and out.where("x is not null").count() == 0
     ordered = [r["r"] for r in df.orderBy(category_rank("r", ["Normal", "Abnormal", "Inconclusive"])).collect()]
     assert ordered == ["Normal", "Abnormal", "Other"]
+
+
+def test_fk_orphans_counts_null_keys_as_rows_only(spark):
+    dim = spark.createDataFrame([(1,), (2,), (None,)], "k long")
+    for keys, expected in (([1, 2, 2], (0, 0)), ([1, 7, 7, 8, None, None], (5, 2)), ([None], (1, 0)), ([], (0, 0))):
+        fact = spark.createDataFrame([(k,) for k in keys], "k long")
+        assert tuple(fk_orphans(fact, dim, "k").first()) == expected

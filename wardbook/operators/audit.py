@@ -22,12 +22,10 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def fk_orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """One row: fact rows whose ``key`` has no match in ``dim`` (null keys count), and distinct such keys."""
+    """One row: fact rows whose ``key`` has no match in ``dim``, and the distinct keys among them.
+
+    A null key makes its row an orphan but isn't counted as a distinct key.
+    """
     keys = dim.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     orphans = fact.select(key).join(keys, fact[key] == keys["_k"], "left_anti")
-    return orphans.agg(
-        F.count(F.lit(1)).alias("orphan_rows"),
-        # a null key is one more distinct orphan id
-        (F.countDistinct(key) + F.max(F.col(key).isNull().cast("int")).cast("bigint"))
-        .alias("orphan_ids"),
-    ).select("orphan_rows", F.coalesce("orphan_ids", F.lit(0)).cast("bigint").alias("orphan_ids"))
+    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct(key).alias("orphan_ids"))

@@ -109,9 +109,9 @@ class DashboardFilters:
         if start is not None and end is not None and end < start:
             raise FilterError("date_order", f"{end} < {start}")
         if condition is not None and known_conditions is not None and condition not in known_conditions:
-            raise FilterError("condition_unknown", condition)
+            raise FilterError("condition_unknown", f"{condition}; known: {', '.join(sorted(known_conditions))}")
         if insurer is not None and known_insurers is not None and insurer not in known_insurers:
-            raise FilterError("insurance_provider_unknown", insurer)
+            raise FilterError("insurance_provider_unknown", f"{insurer}; known: {', '.join(sorted(known_insurers))}")
         return cls(start, end, condition, admission_type, insurer, gender)
 
     def active(self) -> dict[str, object]:
