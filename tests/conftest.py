@@ -1,11 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-table folders, DuckDB views."""
+"""Shared fixtures: one local Spark session, the test-table folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -35,11 +34,3 @@ def spark():
 def scratch() -> str:
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="wardbook-test-")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for t in ("admission_records", "condition_catalog", "dashboard_requests"):
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

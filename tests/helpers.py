@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 import math
 
+import duckdb
+
 
 def norm(v):
     if isinstance(v, float):
@@ -25,3 +27,12 @@ def _key(row):
 
 def normalised(rows):
     return sorted((tuple(norm(v) for v in r) for r in rows), key=_key)
+
+
+def duck(data_dir: str):
+    """A DuckDB connection with the test tables as views."""
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in ("admission_records", "condition_catalog", "dashboard_requests"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
