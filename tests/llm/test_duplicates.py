@@ -74,6 +74,23 @@ def test_near_duplicates_match_all_pairs(table, make):
     assert found == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_near_duplicates_are_found_behind_an_unlike_text_with_the_same_rare_shingles(table):
+    # Made-up triples: the last two are similar, the first is unlike both but often has the same prefix.
+    triples = []
+    for n in range(240):
+        words = [f"t{n}w{i}" for i in range(20 + n % 21)]
+        edits = 2 + len(words) // 10
+        triples.append([" ".join(text) for text in (words[:-edits] + ["cut"] * edits, words, ["new", *words[1:]])])
+    expected = {}
+    for n, triple in enumerate(triples):
+        sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, triple)]
+        alike = [100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) for i, j in ((0, 1), (0, 2), (1, 2))]
+        assert alike == [False, False, True]
+        expected |= {3 * n: 3 * n, 3 * n + 1: 3 * n + 1, 3 * n + 2: 3 * n + 1}
+    docs = table([text for triple in triples for text in triple]).repartition(7)
+    assert {row.doc_id: row.component_id for row in near_duplicates(docs).collect()} == expected
+
+
 def test_repeated_passages_match_window_by_window(table):
     texts, first = corpus(), {}
     found = {row.doc_id: row for row in repeated_passages(table(texts)).collect()}

@@ -179,11 +179,13 @@ def near_duplicates(
     within = members.join(staged(first.where("n > 1"), "groups"), "group_id").where("id <> first")
     within = staged(within.select(F.col("first").alias("a"), F.col("id").alias("b")), "group-members")
 
-    # Groups that share a prefix shingle with another group.
-    others = staged(copies.select("id").union(within.select(F.col("b").alias("id"))).distinct(), "represented")
-    groups = linked.join(others, "id", "left_anti").select("id", "group_id", F.col("n_shingles").alias("n"), "prefix")
-    posted = groups.select("id", "group_id", "n", F.posexplode("prefix").alias("place", "shingle"))
-    shared = posted.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
+    # Prefix shingles that several members hold, be they of one group or of several. The first of a group stands for all of it.
+    stands = copies.select("id", F.lit(0).alias("for")).union(within.select("b", F.lit(0))).union(within.select("a", F.lit(2)))
+    stands = staged(stands.groupBy("id").agg(F.min("for").alias("for")), "represented")
+    groups = linked.join(stands, "id", "left").withColumn("for", F.coalesce("for", F.lit(1))).where("for > 0")
+    posted = groups.select("id", "group_id", F.col("n_shingles").alias("n"), "for", F.posexplode("prefix").alias("place", "shingle"))
+    shared = posted.groupBy("shingle").agg(F.sum("for").alias("n_members")).where("n_members > 1")
+    posted = posted.drop("for")
     posted = staged(posted.join(staged(shared.select("shingle"), "shared-shingles"), "shingle"), "shared-postings")
 
     # First pass: members with the first of their group, groups with one partner for each shingle.
