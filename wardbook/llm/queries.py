@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from wardbook.llm.secrets import secret_digest, secrets
 from wardbook.llm.sentencepiece_codec import encoded
 from wardbook.llm.stages import TOXIC_SCORE, learning_labels, tokenizer_file
 from wardbook.llm.substring_dedup import repeated_passages
-from wardbook.llm.training_order import training_order
+from wardbook.llm.tables import staged
+from wardbook.llm.training_order import training_order, write_shards
 from wardbook.llm.toxicity import toxicity, toxicity_model
+from wardbook.session import shared_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,5 +78,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in a shuffled training order."""
-    return training_order(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), key=20)
+    """All documents as token sequences in a shuffled training order, written to a new folder: one row per shard file."""
+    ordered = training_order(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), key=20)
+    folder = f"{shared_root(spark)}/corpus/shards-{uuid4().hex}"
+    written = staged(write_shards(ordered, folder), "shard-files")
+    return written.withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))

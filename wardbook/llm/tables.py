@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from wardbook.session import shared_root
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the session's shared folder and read it back.
 
     This cuts the lineage, so the loss of an executor never repeats earlier
     steps, and gives the planner the true size of the table: it broadcasts small
     tables by its own size check and splits hot keys in joins with large ones.
-    Every call takes a new folder; nothing is overwritten.
+    Every call takes a new folder; nothing is overwritten. ``options`` go to the
+    Parquet writer.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/corpus/{label}-{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

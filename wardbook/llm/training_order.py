@@ -26,6 +26,8 @@ from wardbook.llm.tables import staged
 #: Splits a text into the parts that are encoded apart.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROUNDS = 6
+#: Token ids shrink by a third more than with the default codec.
+_DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
 
 
 def feistel(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -102,7 +104,7 @@ def training_order(
     packed = docs.select(text_col).dropna().mapInArrow(_pack(shared, length), "n_tokens int, tokens binary")
     numbered = F.monotonically_increasing_id()
     packed = packed.withColumn("task", F.shiftright(numbered, 33)).withColumn("at", numbered.bitwiseAND(F.lit(2**33 - 1)))
-    packed = staged(packed, "sequences")
+    packed = staged(packed, "sequences", _DENSE)
 
     tasks = packed.groupBy("task").agg(F.count("*").alias("n"))  # one row per task
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -120,7 +122,7 @@ def training_order(
 
 
 def write_shards(ordered: DataFrame, uri: str) -> DataFrame:
-    """Write each shard's tokens as one file of fixed stride; returns ``shard``, ``first_slot``, ``n_sequences`` and ``file``.
+    """Write each shard's tokens as one file of fixed stride; returns ``shard``, ``first_slot``, ``n_sequences``, ``n_tokens`` and ``file``.
 
     ``uri`` names a folder that every executor can reach. A task writes under a
     name of its own and renames the whole file, so a repeated task does no harm.
@@ -129,21 +131,21 @@ def write_shards(ordered: DataFrame, uri: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(uri)
         store.create_dir(folder)
-        shard, out, first, n = None, None, 0, 0
+        shard, out, first, n, tokens = None, None, 0, 0, 0
         draft = f"{folder}/.draft-{uuid4().hex}"
         for batch in batches:
             for row in batch.to_pylist():
                 if out is None:
                     shard, first, out = row["shard"], row["slot"], store.open_output_stream(draft)
                 out.write(row["tokens"])
-                n += 1
+                n, tokens = n + 1, tokens + row["n_tokens"]
         if out is not None:
             out.close()
             name = f"shard-{shard:06d}.bin"
             store.move(draft, f"{folder}/{name}")
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "first_slot": first, "n_sequences": n, "file": name}])
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "first_slot": first, "n_sequences": n, "n_tokens": tokens, "file": name}])
 
-    return ordered.mapInArrow(write, "shard long, first_slot long, n_sequences long, file string")
+    return ordered.mapInArrow(write, "shard long, first_slot long, n_sequences long, n_tokens long, file string")
 
 
 def read_from(folder: str, slot: int, length: int, shard_sequences: int, dtype: str = "<u2") -> Iterator[np.ndarray]:
