@@ -26,10 +26,14 @@ PATTERNS = {
     "hex": r"[0-9a-f]{16,}",
     "entropy": r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{20,}+",
 }
-#: Bits per character from which a window looks random: hexadecimal digits, and mixed letters and digits.
-HEX_BITS, MIXED_BITS, WINDOW = 3.0, 3.9, 20
-#: Identifiers and encodings that are public: UUIDs, alphabets and counting digits, paths.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|abcdefgh|01234567|12345678|^/|/.*/.*/|example"
+#: Bits per character from which a window looks random: hexadecimal digits, and digits with lower case, upper case or both.
+HEX_BITS, LOWER_BITS, UPPER_BITS, MIXED_BITS, WINDOW = 3.0, 3.5, 3.4, 3.9, 20
+#: Identifiers and encodings that are public: UUIDs, alphabets and counting digits.
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|abcdefgh|01234567|12345678|example"
+#: Words as names have them, capitalised or not, with digits only at their ends; random strings change between classes more often.
+_WORD = r"(?:[A-Z]{2,}(?![a-z])|[A-Z]?+[a-z]*+)[0-9]*+"
+_NAMES = rf"{_WORD}(?:[/_-]++{_WORD}|[A-Z][a-z]++[0-9]*+)*+$"
+NAMES, PATH = rf"^{_NAMES}", rf"^(?=/|(?:[^/]*+/){{3}}){_NAMES}"
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -56,9 +60,10 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _random(value: Column) -> Column:
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]")
-    least = F.when(value.rlike("^[0-9a-fA-F]+$") & value.rlike("[0-9]") & value.rlike("[a-fA-F]"), HEX_BITS).when(mixed, MIXED_BITS)
-    return least.isNotNull() & ~value.rlike(ALLOWED) & (highest_entropy(value) >= least)
+    digits, upper, lower = (value.rlike(chars) for chars in ("[0-9]", "[A-Z]", "[a-z]"))
+    least = F.when(value.rlike("^[0-9a-fA-F]+$") & digits & (upper | lower), HEX_BITS).when(digits & upper & lower, MIXED_BITS)
+    least = least.when(digits & lower & ~value.rlike(NAMES), LOWER_BITS).when(digits & upper & ~value.rlike(NAMES), UPPER_BITS)
+    return least.isNotNull() & ~value.rlike(ALLOWED) & ~value.rlike(PATH) & (highest_entropy(value) >= least)
 
 
 def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
