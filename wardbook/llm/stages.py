@@ -1,7 +1,7 @@
 """Stages of the corpus pipeline: functions of (spark, docs, data_dir) that return what they keep.
 
-All but the last return the columns of ``docs`` unchanged. Documents without an id
-can't be told apart and pass every filter.
+All but the last return the columns of ``docs`` unchanged. Every row is judged by
+itself, also if its id is missing or repeated.
 """
 
 from __future__ import annotations
@@ -33,30 +33,48 @@ def learning_labels(labels: DataFrame) -> DataFrame:
     return labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
 
 
-def _without(docs: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
-    """The documents whose ids aren't in ``rejected``."""
-    return docs.join(staged(rejected.select("doc_id").distinct(), label), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number in ``_row``, in the order of their ids, missing ones last.
+
+    That is the id itself if every row has one of its own. Otherwise rows are
+    numbered and written, since numbers may change when they are computed again.
+    """
+    keyed = docs.withColumn("_row", F.col("doc_id").try_cast("long"))
+    if keyed.groupBy("_row").count().where("_row is null or count > 1").isEmpty():
+        return keyed
+    number = F.monotonically_increasing_id()
+    ordered = docs.withColumn("_row", number).orderBy(F.asc_nulls_last("doc_id"), "_row")
+    return staged(ordered.withColumn("_row", number), "numbered")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
+    """The documents whose rows aren't in ``rejected``."""
+    return keyed.join(staged(rejected.select("_row").distinct(), label), "_row", "left_anti").drop("_row")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
     model = toxicity_model(docs, learning_labels(spark.read.parquet(f"{data_dir}/labels.parquet")))
-    return _without(docs, toxicity(docs, model).where(F.col("score") >= TOXIC_SCORE), "toxic")
+    keyed = _keyed(docs)
+    return _without(keyed, toxicity(keyed, model, "_row").where(F.col("score") >= TOXIC_SCORE), "toxic")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every text, the one with the smallest id."""
-    return _without(docs, exact_duplicates(docs).where("not kept"), "copies")
+    keyed = _keyed(docs)
+    return _without(keyed, exact_duplicates(keyed, "_row").where("not kept"), "copies")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("component_id <> doc_id"), "near-copies")
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicates(keyed, "_row").where("component_id <> _row"), "near-copies")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, benchmark_matches(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "leaks")
+    keyed = _keyed(docs)
+    return _without(keyed, benchmark_matches(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "_row"), "leaks")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
