@@ -11,6 +11,9 @@ from wardbook.llm.decontamination import benchmark_matches
 from wardbook.llm.exact_dedup import exact_duplicates
 from wardbook.llm.jaccard_join import near_duplicates
 from wardbook.llm.language_id import language_model, languages
+from wardbook.llm.lexical_search import ranked_search
+from wardbook.llm.merkle import folded_root, manifest, record_digest
+from wardbook.llm.mixing import mixed
 from wardbook.llm.pii import personal_data, personal_data_digest
 from wardbook.llm.secrets import secret_digest, secrets
 from wardbook.llm.sentencepiece_codec import encoded
@@ -83,3 +86,34 @@ def shuffled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_root(spark)}/corpus/shards-{uuid4().hex}"
     written = staged(write_shards(ordered, folder), "shard-files")
     return written.withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree over all documents, and whether a copy that may lack line breaks still fits."""
+    docs = _table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = manifest(docs, columns, carried={"received": record_digest(*[F.col(c) for c in columns[:-1]], text)})
+    siblings = F.transform("proof", lambda s: F.concat(s["before"], s["after"]))
+    proven = proven.withColumn("folded_root", folded_root(F.col("received"), F.col("proof")))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources by weight."""
+    found = mixed(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
