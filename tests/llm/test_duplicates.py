@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wardbook.llm.exact_dedup import exact_duplicates, integer_name
-from wardbook.llm.jaccard_join import near_duplicates
+from wardbook.llm.jaccard_join import near_duplicates, outline
 from wardbook.llm.substring_dedup import repeated_passages
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -110,3 +111,12 @@ def test_repeated_passages_match_window_by_window(table):
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, repeated_passages])
 def test_an_empty_table_gives_no_rows(table, operator):
     assert operator(table(["gone"]).where("false")).count() == 0
+
+
+def test_outlines_never_rule_out_more_than_differs():
+    draw = np.random.default_rng(4)
+    for n in (0, 1, 5, 300, 4000):
+        one, two = (np.unique(draw.integers(0, max(2 * n, 1), n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(2))
+        apart = sum(int(x).bit_count() for x in (outline(one) ^ outline(two)).view(np.uint64))
+        assert apart <= len(np.setxor1d(one, two))
+        assert not (outline(one) ^ outline(one.copy())).any()

@@ -32,7 +32,9 @@ from wardbook.llm.tables import staged
 from wardbook.llm.words import sequence_hashes, word_hashes
 
 #: Shingles counted together, and the most common shingles that the order knows (12 MB).
-_COUNTED, _KNOWN = 1 << 22, 1 << 20
+_COUNTED, _KNOWN = 1 << 21, 1 << 20
+#: Bits of a set's outline, in whole numbers of 64.
+_OUTLINE = 256
 
 
 def shingle_set(text: str | None, length: int) -> np.ndarray:
@@ -51,8 +53,14 @@ def _repeated(length: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-            shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-            return pa.RecordBatch.from_arrays([shingles[n > 1].view(np.int64), n[n > 1]], ["shingle", "n"])
+            # Sorted in place, as every task's worker holds a block.
+            found = np.concatenate(sets)
+            sets.clear()
+            found.sort()
+            same = np.concatenate([[False], found[1:] == found[:-1], [False]])
+            first = np.flatnonzero(same[1:] & ~same[:-1])
+            last = np.flatnonzero(same[:-1] & ~same[1:])
+            return pa.RecordBatch.from_arrays([found[first].view(np.int64), last - first + 1], ["shingle", "n"])
 
         held, size = [], 0
         for batch in batches:
@@ -88,9 +96,18 @@ def common_shingles(docs: DataFrame, text_col: str, length: int) -> tuple[np.nda
     return shingles.view(np.uint64)[order], levels.astype(np.int8)[order]
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Which of ``_OUTLINE`` parts of all shingles hold an odd number of the set's.
+
+    Two sets differ by at least as many shingles as their outlines differ by bits.
+    """
+    odd = np.bincount((shingles % np.uint64(_OUTLINE)).astype(np.int64), minlength=_OUTLINE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefixes(length: int, percent: int, common):
-    """Set size, fingerprints of the whole set and of its prefix, and the prefix itself."""
-    columns = ["id", "n_shingles", "set_id", "group_id", "prefix"]
+    """Set size, fingerprints of the whole set and of its prefix, its outline, and the prefix itself."""
+    columns = ["id", "n_shingles", "set_id", "group_id", "outline", "prefix"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -100,13 +117,13 @@ def _prefixes(length: int, percent: int, common):
             rows = []
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py(), length)
-                whole = xxh3_128_digest(found.tobytes())
+                whole, bits = xxh3_128_digest(found.tobytes()), outline(found)
                 if len(known) and len(found):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     found = found[np.argsort(np.where(known[at] == found, levels[at], 0), kind="stable")]
                 prefix = found[: len(found) - needed(len(found), percent) + 1] if len(found) else found
                 group = xxh3_64_intdigest(prefix.tobytes(), len(found)) - 2**63
-                rows.append((id_, len(found), whole, group, prefix.view(np.int64)))
+                rows.append((id_, len(found), whole, group, bits, prefix.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES, strict=True)] if rows else [pa.array([], t) for t in _TYPES],
                 columns,
@@ -115,7 +132,7 @@ def _prefixes(length: int, percent: int, common):
     return describe
 
 
-_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())]
+_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
 
 def _sets(length: int):
@@ -166,8 +183,9 @@ def near_duplicates(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     common = spark.sparkContext.broadcast(common_shingles(docs, "text", length))
-    schema = "id long, n_shingles long, set_id binary, group_id long, prefix array<long>"
+    schema = "id long, n_shingles long, set_id binary, group_id long, outline array<long>, prefix array<long>"
     described = staged(docs.mapInArrow(_prefixes(length, percent, common), schema), "prefixes")
+    common.destroy()
 
     # One member stands for all texts with the same set, and one for all sets with the same prefix.
     linked = described.where("n_shingles > 0 and id is not null")
@@ -200,6 +218,7 @@ def near_duplicates(
     placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
     placed = staged(placed.select("id", "group_id", "n_shingles", "component"), "placed")
     rest = _across(posted.select("shingle", "group_id", "place"), placed, percent)
+    rest = _alike(rest, linked.select("id", "n_shingles", "outline"), percent)
     more = _similar(rest.join(links, ["a", "b"], "left_anti"), docs, length, percent)
 
     links = links.union(more).union(copies.select(F.col("member").alias("a"), F.col("id").alias("b")))
@@ -257,9 +276,16 @@ def _across(posted: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     met = pairs.join(one, ["shingle", "c"]).join(two, ["shingle", "d"]).where(room & near)
-    met = staged(met.select("a", "b").distinct(), "met")
-    # What they share is counted over all postings, with room or without.
-    one, two = (mixed.select("shingle", F.col("id").alias(x), F.col("n_shingles").alias(y)) for x, y in ("an", "bm"))
-    shared = met.join(one, "a").join(two, ["b", "shingle"])
-    ends = _promising(shared, percent)
-    return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose outlines don't rule out that the sets reach the threshold."""
+    pairs = staged(pairs, "met")
+    wanted = staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "outlined")
+    sets = staged(sets.join(wanted, "id", "left_semi"), "outlines")
+    for c in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("outline").alias(f"outline_{c}")), c)
+    differing = sum(F.bit_count(F.col("outline_a")[i].bitwiseXOR(F.col("outline_b")[i])) for i in range(_OUTLINE // 64))
+    # At the threshold, the sets differ by this share of their joint size.
+    return pairs.where(differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b").distinct()
