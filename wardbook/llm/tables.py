@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.session import shared_root
 
 
+#: Whether shuffle files go as soon as the query that wrote them ends.
+_EARLY_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_EARLY_CLEANUP, None)
+    spark.conf.set(_EARLY_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_EARLY_CLEANUP)
+        else:
+            spark.conf.set(_EARLY_CLEANUP, before)
+
+
 def staged(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the session's shared folder and read it back.
 
     This cuts the lineage, so the loss of an executor never repeats earlier
     steps, and gives the planner the true size of the table: it broadcasts small
     tables by its own size check and splits hot keys in joins with large ones.
-    Every call takes a new folder; nothing is overwritten. ``options`` go to the
+    Every call takes a new folder; nothing is overwritten. The shuffle files behind the
+    table go at once, so many steps in a row need the disk space of one. ``options`` go to the
     Parquet writer.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/corpus/{label}-{uuid4().hex}"
-    df.write.options(**(options or {})).parquet(path)
+    with _freeing_shuffles(spark):
+        df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
