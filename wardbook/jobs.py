@@ -31,8 +31,9 @@ from wardbook.plans.load import (
     read_table,
     write_dimension,
 )
+from wardbook.plans.request_charts import charts_per_request
 from wardbook.schema import ENCOUNTER_COLUMNS, REQUIRED_RAW_COLUMNS
-from wardbook.session import ensure_checkpoint_dir, new_work_dir
+from wardbook.session import ensure_checkpoint_dir, new_work_dir, written
 from wardbook.sources.tables import (
     read_admission_records,
     read_condition_catalog,
@@ -471,6 +472,15 @@ def kpi_per_filter_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.kpi_per_request(valid, daily)
 
 
+def dashboard_per_filter_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number of every dashboard chart for every valid request."""
+    gate = gate_of(spark, data_dir)
+    encounters = written(gate.clean, "dashboard_per_filter_request")
+    insurers = encounters.select("insurance_provider").distinct()
+    valid = requests.validate_requests(read_dashboard_requests(spark, data_dir), gate.dimension, insurers)
+    return charts_per_request(valid, encounters)
+
+
 def billing_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All billing blocks for one filter set, as (block, row) JSON rows."""
     return bundles.as_rows(bundles.billing_bundle(checkpointed_encounters(spark, data_dir)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,3 +51,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run of a job, so results of earlier runs stay readable."""
     return f"{work_dir(spark, name)}/run-{uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder and read back.
+
+    Later steps then start from the stored rows, also after the loss of an executor,
+    and the planner knows the true size of the table.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
