@@ -22,8 +22,12 @@ LOOSE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def parse_decimal_text(c: Column) -> Column:
-    """DOUBLE for decimal text such as ``-12.5``, ``1.2e4`` or ``.5``; null otherwise."""
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    """DOUBLE for decimal text such as ``-12.5``, ``1.2e4`` or ``.5``; null otherwise.
+
+    Numbers too large for a DOUBLE, such as ``1e400``, are null as well.
+    """
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_datetime_text(c: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.audit import fk_orphans, missing_columns, null_counts
-from wardbook.plans import billing, bundles, checks, dashboard, requests
+from wardbook.plans import billing, bundles, census, checks, dashboard, facilities, requests
 from wardbook.plans.filters import NO_FILTERS, DashboardFilters
 from wardbook.plans.ingest import Gate, encounter_table, run_gate, with_encounter_ids
 from wardbook.plans.ingest import condition_dimension as dimension_of
@@ -281,8 +281,8 @@ def above_average_billing_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def above_average_billing_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 100 above-average bills, the mean taken over the filtered population."""
-    return billing.above_average_rows(clean_encounters(spark, data_dir, ABOVE_AVERAGE_EXAMPLE_FILTERS))
+    """Top 100 above-average bills with their summary, the mean taken over the filtered population."""
+    return billing.above_average_with_summary(clean_encounters(spark, data_dir, ABOVE_AVERAGE_EXAMPLE_FILTERS))
 
 
 def billing_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,6 +453,34 @@ def result_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.result_metadata(checkpointed_encounters(spark, data_dir))
 
 
+# --- census, facilities, arrivals -----------------------------------------------
+
+
+def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters in hospital on each day, with the day's admissions and discharges."""
+    return census.daily_census(clean_encounters(spark, data_dir))
+
+
+def hospital_peak_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most encounters each facility held on one day, and when."""
+    return census.peak_census(clean_encounters(spark, data_dir))
+
+
+def hospital_search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten facilities to suggest for every text typed into a search box."""
+    return facilities.search_suggestions(clean_encounters(spark, data_dir))
+
+
+def hospital_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities that appear under several spellings of one name."""
+    return facilities.name_variants(clean_encounters(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the month of admission its lines arrive."""
+    return gate_of(spark, data_dir).late_arrivals()
+
+
 # --- requests and bundles -----------------------------------------------------
 
 
@@ -463,6 +491,14 @@ def filter_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate_requests(read_dashboard_requests(spark, data_dir), gate.dimension, insurers)
 
 
+def filter_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to tell the sender of every rejected request."""
+    gate = gate_of(spark, data_dir)
+    insurers = written(gate.clean.select("insurance_provider").distinct(), "known_insurers")
+    validated = requests.validate_requests(read_dashboard_requests(spark, data_dir), gate.dimension, insurers)
+    return requests.error_messages(validated, gate.dimension, insurers)
+
+
 def kpi_per_filter_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures for every valid request under its own filters."""
     gate = gate_of(spark, data_dir)

@@ -98,6 +98,16 @@ def above_average_rows(enc: DataFrame, limit: int = 100) -> DataFrame:
     return _detail(top.where(F.col("billing_amount") > mean).orderBy(*order))
 
 
+def above_average_with_summary(enc: DataFrame, limit: int = 100) -> DataFrame:
+    """:func:`above_average_rows` with :func:`above_average_summary` on every row.
+
+    If no bill exceeds the mean, one row holds the summary alone.
+    """
+    rows, summary = above_average_rows(enc, limit), above_average_summary(enc)
+    # One row meets at most ``limit`` rows.
+    return summary.join(rows, F.lit(True), "left").select(*rows.columns, *summary.columns)
+
+
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_COLUMNS = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
 

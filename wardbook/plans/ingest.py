@@ -319,6 +319,23 @@ class Gate:
             percent_of(F.col("lines") - F.col("kept"), F.col("lines")).alias("reject_pct"),
         )
 
+    def late_arrivals(self) -> DataFrame:
+        """Lines and clean encounters per admission month and months until they arrived, and how far the month is settled.
+
+        Rejected lines count as long as their admission date is readable. Arrival
+        months are those of UTC. ``settled_pct`` is the share of the month's clean
+        encounters that had arrived by then; 0 for a month without any.
+        """
+        admitted, arrived = day_of(F.col("_adm_ts")), day_of(F.unix_seconds("received_at"))
+        months = lambda day: F.year(day) * 12 + F.month(day)
+        counts = self.checked.where(F.col("_adm_ts").isNotNull()).groupBy(
+            F.date_format(admitted, "yyyy-MM").alias("admission_month"), (months(arrived) - months(admitted)).alias("months_late")
+        ).agg(F.count("*").alias("line_count"), F.count_if(F.col("reason").isNull()).alias("encounter_count"))
+        # The windows see one row per pair of months.
+        month = Window.partitionBy("admission_month")
+        settled = F.sum("encounter_count").over(month.orderBy("months_late"))
+        return counts.withColumn("settled_pct", percent_of(settled, F.sum("encounter_count").over(month), rounded=False))
+
 
 def run_gate(
     admissions: DataFrame,

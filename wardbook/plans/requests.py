@@ -91,6 +91,31 @@ def validate_requests(requests: DataFrame, known_conditions: DataFrame, known_in
     )
 
 
+def error_messages(validated: DataFrame, known_conditions: DataFrame, known_insurers: DataFrame) -> DataFrame:
+    """What to tell the sender of each rejected request, with the values that are allowed.
+
+    ``validated`` comes from :func:`validate_requests`. The lists of known values are
+    put together once, in order, and reach the requests as two scalars.
+    """
+    def listed(known: DataFrame, column: str) -> Column:
+        return known.agg(F.array_join(F.array_sort(F.collect_set(column)), ", ")).scalar()
+
+    one_of = " must be one of "
+    messages = {
+        "start_date_format": F.lit("start_date must be in YYYY-MM-DD format"),
+        "end_date_format": F.lit("end_date must be in YYYY-MM-DD format"),
+        "condition_too_long": F.lit("filter value is too long"),
+        "admission_type_unknown": F.lit("admission_type" + one_of + ", ".join(ADMISSION_TYPES)),
+        "insurance_provider_too_long": F.lit("filter value is too long"),
+        "gender_unknown": F.lit("gender" + one_of + ", ".join(GENDERS)),
+        "date_order": F.lit("end_date must be greater than or equal to start_date"),
+        "condition_unknown": F.concat(F.lit("condition" + one_of), listed(known_conditions, "condition_name")),
+        "insurance_provider_unknown": F.concat(F.lit("insurance_provider" + one_of), listed(known_insurers, "insurance_provider")),
+    }
+    message = F.coalesce(*[F.when(F.col("error") == error, text) for error, text in messages.items()])
+    return validated.where(~F.col("is_valid")).select("request_id", "error", message.alias("message"))
+
+
 def _pattern(absent: list[Column]) -> Column:
     """Bit j set when categorical filter j is absent (rolled up)."""
     expr = F.lit(0)
