@@ -3,8 +3,8 @@
 ``data_dir`` is a folder holding the intake tables as Parquet
 (``admission_records``, ``condition_catalog``, ``dashboard_requests``). Each
 job builds its answer from those tables with Spark; jobs that write tables
-put them under the session's shared folder (``spark.checkpoint.dir``), one
-sub-folder per job, replacing earlier contents.
+put them under the session's shared folder (``spark.checkpoint.dir``), in one
+store per job, where they take the place of the tables of earlier runs.
 
 The ``*_filtered`` jobs show the dashboard filters at work with fixed example
 filter sets; the underlying functions take any :class:`DashboardFilters`.
@@ -29,11 +29,12 @@ from wardbook.plans.load import (
     RETAINED_COLUMNS,
     load_encounters,
     read_table,
-    write_dimension,
+    reload_attempts,
+    replace_table,
 )
 from wardbook.plans.request_charts import charts_per_request
 from wardbook.schema import ENCOUNTER_COLUMNS, REQUIRED_RAW_COLUMNS
-from wardbook.session import ensure_checkpoint_dir, new_work_dir, written
+from wardbook.session import ensure_checkpoint_dir, new_work_dir, work_dir, written
 from wardbook.sources.tables import (
     read_admission_records,
     read_condition_catalog,
@@ -345,18 +346,25 @@ def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load (write, verify) and return the written encounter table."""
-    out = new_work_dir(spark, "encounter_ingest")
-    load_encounters(read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), out)
-    return read_table(spark, out, ENCOUNTERS)
+    store = work_dir(spark, "encounter_ingest")
+    loaded = load_encounters(read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), store)
+    return read_table(spark, loaded.out_dir, ENCOUNTERS)
+
+
+def safe_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the store, then try a catalog that lacks a condition: what the store holds after each attempt."""
+    catalog = read_condition_catalog(spark, data_dir)
+    short = catalog.where(F.col("condition_name") > catalog.agg(F.min("condition_name")).scalar())
+    return reload_attempts(read_admission_records(spark, data_dir), [catalog, short], work_dir(spark, "safe_reload"))
 
 
 def ingest_title_case_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load with category text in Title Case before validation."""
-    out = new_work_dir(spark, "ingest_title_case_variant")
-    load_encounters(
-        read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), out, normalise_case=True
+    store = work_dir(spark, "ingest_title_case_variant")
+    loaded = load_encounters(
+        read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), store, normalise_case=True
     )
-    return read_table(spark, out, ENCOUNTERS)
+    return read_table(spark, loaded.out_dir, ENCOUNTERS)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,16 +374,13 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table and return it read back."""
-    out = new_work_dir(spark, "quarantine_rows")
-    gate = gate_of(spark, data_dir)
-    gate.quarantine.write.mode("overwrite").parquet(f"{out}/{QUARANTINE}")
-    return read_table(spark, out, QUARANTINE)
+    return replace_table(gate_of(spark, data_dir).quarantine, work_dir(spark, "quarantine_rows"), QUARANTINE)
 
 
 def condition_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the condition dimension and return it read back."""
-    out = new_work_dir(spark, "condition_dimension")
-    return write_dimension(dimension_of(read_condition_catalog(spark, data_dir)), out)
+    dimension = dimension_of(read_condition_catalog(spark, data_dir))
+    return replace_table(dimension, work_dir(spark, "condition_dimension"), DIMENSION)
 
 
 def encounter_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,9 +439,9 @@ def privacy_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the written encounter, dimension and quarantine tables after a load."""
-    out = new_work_dir(spark, "table_counts")
-    load_encounters(read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), out)
-    return checks.table_counts(spark, out, [ENCOUNTERS, DIMENSION, QUARANTINE])
+    store = work_dir(spark, "table_counts")
+    loaded = load_encounters(read_admission_records(spark, data_dir), read_condition_catalog(spark, data_dir), store)
+    return checks.table_counts(spark, loaded.out_dir, [ENCOUNTERS, DIMENSION, QUARANTINE])
 
 
 def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +449,7 @@ def reconciliation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconciliation(
         read_admission_records(spark, data_dir),
         read_condition_catalog(spark, data_dir),
-        new_work_dir(spark, "reconciliation_checks"),
+        work_dir(spark, "reconciliation_checks"),
     )
 
 

@@ -21,8 +21,8 @@ from wardbook.operators.quantiles import (
     approx_quantiles,
     exact_quantiles,
     iqr_fences,
-    quantiles_of_ranked,
-    rank_values,
+    quantiles_of_ranks,
+    value_ranks,
 )
 from wardbook.operators.ranking import sequential_ids, top_k
 from wardbook.operators.trend import period_trend
@@ -42,8 +42,8 @@ __all__ = [
     "null_counts",
     "period_trend",
     "pivot_counts",
-    "quantiles_of_ranked",
-    "rank_values",
+    "quantiles_of_ranks",
+    "value_ranks",
     "sequential_ids",
     "share_of_total",
     "top_k",

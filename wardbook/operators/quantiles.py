@@ -2,10 +2,10 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one task's buffer, which a group holding a third of 100 TB cannot afford.
-``exact_quantiles`` instead ranks the values with a distributed sort
-(:func:`sequential_ids`) and fetches only the two ranks around each requested
-position. ``approx_quantiles`` uses the bounded-size sketch of
-``percentile_approx`` for inputs where a full sort is too expensive.
+``exact_quantiles`` instead counts equal values first, so that a very common value
+is one row, adds the counts up in ascending order over all tasks, and picks the
+values at the two ranks around each requested position. ``approx_quantiles`` uses the
+bounded-size sketch of ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -15,44 +15,44 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.ranking import sequential_ids
+from wardbook.operators.running import running_totals
+from wardbook.session import written
 
 
-def rank_values(df: DataFrame, value_col: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Non-null values of ``value_col`` (with every other column) numbered 1..n in ascending order per group.
+def value_ranks(df: DataFrame, value_col: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct non-null value once per group, with ``copies`` and ``upto``, the rank of its last copy.
 
-    The result is checkpointed (see :func:`sequential_ids`), so quantiles and
-    any later pass over the same values read it instead of recomputing the input.
+    The result is stored, so quantiles and counts of the same values read it again
+    instead of computing the input again.
     """
-    values = df.where(F.col(value_col).isNotNull())
-    return sequential_ids(values, [value_col], "_rank", list(partition_by))
+    groups = list(partition_by)
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(F.count("*").alias("copies"))
+    return written(running_totals(counts, groups, [value_col], "copies", "upto"), "value-ranks")
 
 
-def quantiles_of_ranked(
-    ranked: DataFrame, value_col: str, probs: Mapping[str, float], partition_by: Sequence[str] = ()
+def quantiles_of_ranks(
+    ranks: DataFrame, value_col: str, probs: Mapping[str, float], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Quantiles from values ranked by :func:`rank_values`: one row per group, columns ``n`` and each name."""
+    """Quantiles from :func:`value_ranks`: one row per group, columns ``n`` and each name."""
     groups = list(partition_by)
-    sizes = ranked.groupBy(*groups).agg(F.max("_rank").alias("n")).where(F.col("n").isNotNull())
-    wanted = F.array(*[F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()])
-    probe = (
-        sizes.select(*groups, "n", F.explode(wanted).alias("_qp"))
-        .select(*groups, "n", F.col("_qp._q").alias("_q"), (F.col("_qp._p") * (F.col("n") - 1)).alias("_h"))
-        .withColumn("_lo", F.floor("_h") + 1)
-        .withColumn("_hi", F.ceil("_h") + 1)
-    )
-    # Only 2 ranks per quantile per group are fetched from the ranked values.
-    ranks = probe.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = ranked.select(*groups, "_rank", F.col(value_col).alias("_v")).join(ranks, [*groups, "_rank"])
-    lo = picked.select(*groups, F.col("_rank").alias("_lo"), F.col("_v").alias("_x_lo"))
-    hi = picked.select(*groups, F.col("_rank").alias("_hi"), F.col("_v").alias("_x_hi"))
-    q = (
-        probe.join(lo, [*groups, "_lo"])
-        .join(hi, [*groups, "_hi"])
-        .withColumn("_val", F.col("_x_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_x_hi") - F.col("_x_lo")))
-    )
+    if groups:
+        sizes = ranks.groupBy(*groups).agg(F.max("upto").alias("n"))
+        sized = ranks.join(sizes, groups)
+    else:
+        sized = ranks.withColumn("n", ranks.agg(F.max("upto")).scalar())
+
+    def value_at(rank: Column) -> Column:
+        holds = (F.col("upto") - F.col("copies") < rank) & (rank <= F.col("upto"))
+        return F.max(F.when(holds, F.col(value_col)))
+
+    places = {name: F.lit(float(p)) * (F.col("n") - 1) for name, p in probs.items()}
     # n is constant within a group; grouping by it also yields no row for an empty input.
-    return q.groupBy(*groups, "n").agg(*[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k) for k in probs])
+    found = sized.groupBy(*groups, "n").agg(
+        *[value_at(F.floor(h) + 1).alias(f"_{name}_low") for name, h in places.items()],
+        *[value_at(F.ceil(h) + 1).alias(f"_{name}_high") for name, h in places.items()],
+    )
+    between = lambda name, h: F.col(f"_{name}_low") + (h - F.floor(h)) * (F.col(f"_{name}_high") - F.col(f"_{name}_low"))
+    return found.select(*groups, "n", *[between(name, h).alias(name) for name, h in places.items()])
 
 
 def exact_quantiles(
@@ -68,8 +68,7 @@ def exact_quantiles(
     values are absent (no rows at all for an empty global input).
     """
     groups = list(partition_by)
-    ranked = rank_values(df.select(*groups, value_col), value_col, groups)
-    return quantiles_of_ranked(ranked, value_col, probs, groups)
+    return quantiles_of_ranks(value_ranks(df, value_col, groups), value_col, probs, groups)
 
 
 def approx_quantiles(

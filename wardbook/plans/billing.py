@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numeric import percent_of, round2
-from wardbook.operators.quantiles import approx_quantiles, iqr_fences, quantiles_of_ranked, rank_values
+from wardbook.operators.quantiles import approx_quantiles, iqr_fences, quantiles_of_ranks, value_ranks
 from wardbook.schema import ENCOUNTER_DETAIL_COLUMNS, SOURCE_ORDER
+from wardbook.session import written
 
 
 def valid_bills(enc: DataFrame) -> DataFrame:
@@ -112,8 +113,8 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_COLUMNS = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
 
 
-def _fences(ranked: DataFrame, groups: list[str]) -> DataFrame:
-    q = quantiles_of_ranked(ranked, "billing_amount", QUARTILES, groups)
+def _fences(ranks: DataFrame, groups: list[str]) -> DataFrame:
+    q = quantiles_of_ranks(ranks, "billing_amount", QUARTILES, groups)
     fences = iqr_fences(F.col("q1"), F.col("q3"))
     return q.select(*groups, "n", "q1", "q3", *[v.alias(k) for k, v in fences.items()])
 
@@ -121,55 +122,41 @@ def _fences(ranked: DataFrame, groups: list[str]) -> DataFrame:
 def iqr_fences_of(enc: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, IQR, fences and outlier counts of valid bills (globally or per group).
 
-    The amounts are ranked once with a distributed sort and checkpointed (no
-    group is gathered in one task); quartiles and the outlier count both read
-    that ranked copy. Outliers lie strictly outside the unrounded fences.
-    Without groups the result is one row, with null quartiles and zero counts
-    when there are no valid bills.
+    Equal amounts are counted together first; quartiles and outlier counts both come
+    from those counts, so neither a common amount nor a large group fills a task.
+    Outliers lie strictly outside the unrounded fences. Without groups the result is
+    one row, with null quartiles and zero counts when there are no valid bills.
     """
     groups = list(partition_by)
-    ranked = rank_values(valid_bills(enc).select(*groups, "billing_amount"), "billing_amount", groups)
-    fences = _fences(ranked, groups)
+    ranks = value_ranks(valid_bills(enc), "billing_amount", groups)
+    fences = written(_fences(ranks, groups), "iqr-fences")
     amount = F.col("billing_amount")
+    outside = F.coalesce(F.sum(F.when((amount < F.col("lower_bound")) | (amount > F.col("upper_bound")), F.col("copies"))), F.lit(0))
     if groups:
-        stats = ranked.join(fences, groups).groupBy(*groups, *FENCE_COLUMNS, "n").agg(
-            F.count_if((amount < F.col("lower_bound")) | (amount > F.col("upper_bound"))).alias("outlier_count")
-        ).withColumnRenamed("n", "valid_billing_count")
+        stats = ranks.join(fences, groups).groupBy(*groups, *FENCE_COLUMNS, "n").agg(outside.alias("outlier_count"))
     else:
-        # One small row read by several scalar subqueries: materialise it once.
-        fences = fences.checkpoint(eager=True)
-        lower = fences.select("lower_bound").scalar()
-        upper = fences.select("upper_bound").scalar()
-        counted = ranked.agg(
-            F.count(F.lit(1)).alias("valid_billing_count"),
-            F.count_if((amount < lower) | (amount > upper)).alias("outlier_count"),
-        )
-        # fences has at most one row; its values join the single count row as scalars.
-        stats = counted.select(
-            "valid_billing_count", "outlier_count", *[fences.select(k).scalar().alias(k) for k in FENCE_COLUMNS]
-        )
+        # One small row, whose values join the counts as scalars.
+        bounds = {k: fences.select(k).scalar() for k in (*FENCE_COLUMNS, "n")}
+        stats = ranks.withColumns({k: bounds[k] for k in ("lower_bound", "upper_bound")}).agg(outside.alias("outlier_count"))
+        stats = stats.withColumns(bounds)
     return stats.select(
         *groups,
         *[round2(F.col(k)).alias(k) for k in FENCE_COLUMNS],
-        F.col("valid_billing_count").cast("bigint"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("valid_billing_count"),
         F.col("outlier_count").cast("bigint"),
-        percent_of(F.col("outlier_count"), F.col("valid_billing_count")).alias("outlier_percentage"),
+        percent_of(F.col("outlier_count"), F.col("n")).alias("outlier_percentage"),
     )
 
 
 def iqr_outlier_rows(enc: DataFrame) -> DataFrame:
     """Every valid bill strictly outside the IQR fences, with encounter details, highest first.
 
-    The valid bills (with their details) are ranked once and checkpointed;
-    fences and the outlier rows both come from that copy.
+    The fences come from the amounts alone; only outliers are sorted with their details.
     """
-    detail = [*ENCOUNTER_DETAIL_COLUMNS, "received_at"]
-    ranked = rank_values(valid_bills(enc).select(*detail), "billing_amount")
-    fences = _fences(ranked, []).checkpoint(eager=True)  # one row, read by two scalar subqueries
-    lower = fences.select("lower_bound").scalar()
-    upper = fences.select("upper_bound").scalar()
+    fences = written(_fences(value_ranks(valid_bills(enc), "billing_amount"), []), "iqr-fences")
+    lower, upper = (fences.select(k).scalar() for k in ("lower_bound", "upper_bound"))
     amount = F.col("billing_amount")
-    out = ranked.where((amount < lower) | (amount > upper))
+    out = valid_bills(enc).where((amount < lower) | (amount > upper))
     return _detail(out.orderBy(F.desc("billing_amount"), *[F.asc(c) for c in SOURCE_ORDER]))
 
 

@@ -12,15 +12,21 @@ the job's memory:
 * the dimension has the expected number of rows and unique ids.
 
 A failed check raises :class:`LoadCheckError`.
+
+Encounters are stored by admission month, so :func:`encounters_between` reads only the
+months of a date range.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +41,8 @@ ENCOUNTERS = "encounters"
 DIMENSION = "ref_medical_condition"
 QUARANTINE = "quarantine"
 LOADS = "loads"
+#: The partition column of the stored encounters.
+MONTH = "admission_month"
 
 
 class LoadCheckError(RuntimeError):
@@ -55,6 +63,31 @@ def table_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}"
 
 
+def new_load(store: str) -> str:
+    """A folder for the tables of one load."""
+    return table_path(store, f"load-{uuid4().hex}")
+
+
+def accept(spark: SparkSession, store: str, folder: str) -> None:
+    """Make the tables in ``folder`` the current ones of ``store``, all at once."""
+    accepted = spark.createDataFrame([(folder, time.time_ns())], "folder string, loaded_at long")
+    accepted.coalesce(1).write.mode("append").parquet(table_path(store, LOADS))
+
+
+def replace_table(df: DataFrame, store: str, table: str) -> DataFrame:
+    """Make ``df`` the only table of ``store``, in place of what was there; returns it read back."""
+    folder = new_load(store)
+    df.write.parquet(table_path(folder, table))
+    accept(df.sparkSession, store, folder)
+    return df.sparkSession.read.parquet(table_path(folder, table))
+
+
+def write_encounters(encounters: DataFrame, out_dir: str) -> None:
+    """Write encounters by admission month; the files of a large month are shared between tasks."""
+    by_month = encounters.withColumn(MONTH, F.date_format("admission_date", "yyyy-MM")).hint("rebalance", MONTH)
+    by_month.write.mode("overwrite").partitionBy(MONTH).parquet(table_path(out_dir, ENCOUNTERS))
+
+
 def write_dimension(dimension: DataFrame, out_dir: str) -> DataFrame:
     """Write the condition dimension (replacing earlier contents) and return it read back."""
     path = table_path(out_dir, DIMENSION)
@@ -118,7 +151,7 @@ def load_encounters(
     """
     spark = admissions.sparkSession
     require_columns(admissions)
-    store, out_dir = out_dir, f"{out_dir.rstrip('/')}/load-{uuid4().hex}"
+    store, out_dir = out_dir, new_load(out_dir)
     base = run_gate(admissions, catalog, normalise_case)
     dim = write_dimension(base.dimension, out_dir)
     gate = run_gate(admissions, normalise_case=normalise_case, dimension=dim).persisted()
@@ -131,8 +164,7 @@ def load_encounters(
             loaded = clean.count()
             report["exact_duplicates_dropped"] = report["kept_rows"] - loaded
         # the gated lines are persisted already
-        encounters = encounter_table(with_encounter_ids(clean, cache_input=False))
-        encounters.write.mode("overwrite").parquet(table_path(out_dir, ENCOUNTERS))
+        write_encounters(encounter_table(with_encounter_ids(clean, cache_input=False)), out_dir)
         gate.quarantine.write.mode("overwrite").parquet(table_path(out_dir, QUARANTINE))
     finally:
         gate.release()
@@ -140,8 +172,7 @@ def load_encounters(
     failed = [c for c in checks if not c[3]]
     if strict and failed:
         raise LoadCheckError("load checks failed: " + ", ".join(f"{n} expected {e} got {a}" for n, e, a, _ in failed))
-    accepted = spark.createDataFrame([(out_dir, time.time_ns())], "folder string, loaded_at long")
-    accepted.coalesce(1).write.mode("append").parquet(table_path(store, LOADS))
+    accept(spark, store, out_dir)
     return LoadResult(out_dir, report, checks)
 
 
@@ -158,4 +189,47 @@ def current_load(spark: SparkSession, out_dir: str) -> str:
 
 def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table of the latest accepted load."""
-    return spark.read.parquet(table_path(current_load(spark, out_dir), table))
+    return spark.read.parquet(table_path(current_load(spark, out_dir), table)).drop(MONTH)
+
+
+def encounters_between(spark: SparkSession, out_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The stored encounters admitted from ``first`` to ``last``; other months aren't read."""
+    stored = spark.read.option("inferSchema", False).parquet(table_path(current_load(spark, out_dir), ENCOUNTERS))
+    months = F.col(MONTH).cast("string").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
+    return stored.where(months & F.col("admission_date").between(first, last)).drop(MONTH)
+
+
+def try_load(admissions: DataFrame, catalog: DataFrame, store: str, **options) -> LoadResult | None:
+    """:func:`load_encounters`, or ``None`` if the tables were refused, which leaves the store as it was.
+
+    Tables are refused for failed checks and for kept lines with unknown conditions.
+    Any other error is raised.
+    """
+    try:
+        return load_encounters(admissions, catalog, store, **options)
+    except LoadCheckError:
+        return None
+    except PySparkException as error:
+        if "[USER_RAISED_EXCEPTION]" not in str(error):
+            raise
+        return None
+
+
+def encounters_by_condition(spark: SparkSession, store: str) -> DataFrame:
+    """Stored encounters per stored condition, as any reader of the store finds them."""
+    stored = enrich(read_table(spark, store, ENCOUNTERS), read_table(spark, store, DIMENSION))
+    return stored.groupBy("condition_id", "condition_name").agg(F.count("*").alias("encounter_count"))
+
+
+def reload_attempts(admissions: DataFrame, catalogs: Sequence[DataFrame], store: str) -> DataFrame:
+    """Load once for each catalog into one store; after each attempt, count what the store holds.
+
+    The first attempt must be accepted. Later ones may be refused and then change nothing.
+    """
+    spark, found = admissions.sparkSession, []
+    for attempt, catalog in enumerate(catalogs, 1):
+        load = load_encounters if attempt == 1 else try_load
+        accepted = load(admissions, catalog, store) is not None
+        held = encounters_by_condition(spark, store)
+        found.append(held.select(F.lit(attempt).alias("attempt"), F.lit(accepted).alias("accepted"), *held.columns))
+    return reduce(DataFrame.union, found)

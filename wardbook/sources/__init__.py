@@ -1,8 +1,6 @@
 """Readers for the intake tables and intake CSV files."""
 
 from wardbook.sources.tables import (
-    Sources,
-    load_sources,
     read_admission_records,
     read_condition_catalog,
     read_dashboard_requests,
@@ -11,8 +9,6 @@ from wardbook.sources.tables import (
 )
 
 __all__ = [
-    "Sources",
-    "load_sources",
     "read_admission_records",
     "read_condition_catalog",
     "read_dashboard_requests",

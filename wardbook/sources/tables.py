@@ -10,7 +10,6 @@ read as text, and lineage is derived from the file path and arrival time.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,20 +54,6 @@ def read_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_table(data_dir, "dashboard_requests"))
 
 
-@dataclass(frozen=True)
-class Sources:
-    admissions: DataFrame
-    catalog: DataFrame
-
-
-def load_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """The admission lines (after the required-column check) and the condition catalog."""
-    return Sources(
-        admissions=require_columns(read_admission_records(spark, data_dir)),
-        catalog=read_condition_catalog(spark, data_dir),
-    )
-
-
 def read_intake_csv(
     spark: SparkSession,
     path: str,

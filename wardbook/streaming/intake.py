@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardbook.operators.ranking import sequential_ids
 from wardbook.plans.dashboard import admission_month
 from wardbook.plans.ingest import condition_dimension, encounter_table, run_gate
-from wardbook.plans.load import ENCOUNTERS, QUARANTINE, write_dimension
+from wardbook.plans.load import DIMENSION, ENCOUNTERS, QUARANTINE, write_dimension
 from wardbook.schema import RAW_ADMISSION_SCHEMA, SOURCE_ORDER
 
 BATCH_LOG = "_batches"
@@ -60,6 +61,18 @@ def _log_batch(spark: SparkSession, out_dir: str, batch_id: int, rows: int) -> N
     log.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_LOG}/batch_id={batch_id}")
 
 
+def _first_dimension(dimension: DataFrame, out_dir: str) -> DataFrame:
+    try:
+        stored = dimension.sparkSession.read.parquet(f"{out_dir}/{DIMENSION}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_dimension(dimension, out_dir)
+    if not dimension.exceptAll(stored).isEmpty() or not stored.exceptAll(dimension).isEmpty():
+        raise ValueError(f"the condition catalog differs from the one that {out_dir} was loaded with")
+    return stored
+
+
 def start_ingest_stream(
     stream: DataFrame,
     catalog: DataFrame,
@@ -69,11 +82,12 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Run the gate continuously; append clean rows and quarantine rows per batch, exactly once.
 
-    The dimension is built from the catalog once and written to
-    ``out_dir/ref_medical_condition``; every batch joins against that table.
+    The dimension is built from the catalog at the first start and written to
+    ``out_dir/ref_medical_condition``; every batch joins against that table. A restart
+    keeps it, as stored encounters refer to its ids, and refuses a catalog that differs.
     """
     spark = stream.sparkSession
-    dim = write_dimension(condition_dimension(catalog), out_dir)
+    dim = _first_dimension(condition_dimension(catalog), out_dir)
     _log_batch(spark, out_dir, -1, 0)  # the log exists before the first batch
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
