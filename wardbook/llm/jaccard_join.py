@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.components import components
-from wardbook.llm.tables import staged
+from wardbook.llm.tables import staged, tidy
 from wardbook.llm.words import sequence_hashes, word_hashes
 
 #: Shingles counted together, and the most common shingles that the order knows (12 MB).
@@ -82,7 +82,7 @@ def common_shingles(docs: DataFrame, text_col: str, length: int) -> tuple[np.nda
     All texts are counted, each task by itself first. At most ``_KNOWN`` shingles
     come back, cut at a power of two of the count.
     """
-    found = docs.select(text_col).mapInArrow(_repeated(length), "shingle long, n long")
+    found = docs.select(text_col).mapInArrow(tidy(_repeated(length)), "shingle long, n long")
     found = found.groupBy("shingle").agg(F.floor(F.log2(F.sum("n"))).alias("level"))
     found = staged(found, "repeated-shingles")
     least, total = 64, 0
@@ -148,7 +148,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Da
     """The pairs ``(a, b)`` of ids whose whole sets reach the threshold."""
     pairs = staged(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = docs.join(staged(wanted, "wanted"), "id", "left_semi").mapInArrow(_sets(length), "id long, shingles array<long>")
+    sets = docs.join(staged(wanted, "wanted"), "id", "left_semi").mapInArrow(tidy(_sets(length)), "id long, shingles array<long>")
     sets = staged(sets, "shingle-sets")
     first, second = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
 
@@ -162,7 +162,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     joined = pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
-    return staged(joined.mapInArrow(verify, "a long, b long"), "similar")
+    return staged(joined.mapInArrow(tidy(verify), "a long, b long"), "similar")
 
 
 def near_duplicates(
@@ -184,7 +184,7 @@ def near_duplicates(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     common = spark.sparkContext.broadcast(common_shingles(docs, "text", length))
     schema = "id long, n_shingles long, set_id binary, group_id long, outline array<long>, prefix array<long>"
-    described = staged(docs.mapInArrow(_prefixes(length, percent, common), schema), "prefixes")
+    described = staged(docs.mapInArrow(tidy(_prefixes(length, percent, common)), schema), "prefixes")
     common.destroy()
 
     # One member stands for all texts with the same set, and one for all sets with the same prefix.

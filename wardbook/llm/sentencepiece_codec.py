@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from wardbook.llm.tables import tidy
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Regex, Tokenizer, models, normalizers
@@ -120,5 +122,5 @@ def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = f"id {docs.schema['id'].dataType.simpleString()}, ids array<int>, restored boolean, parity boolean"
-    found = docs.mapInArrow(_encode(shared, verify), schema)
+    found = docs.mapInArrow(tidy(_encode(shared, verify)), schema)
     return found.select(F.col("id").alias(id_col), F.size("ids").alias("n_tokens"), "ids", "restored", "parity")

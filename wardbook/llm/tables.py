@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.session import shared_root
@@ -43,3 +45,26 @@ def staged(df: DataFrame, label: str, options: dict[str, str] | None = None) ->
     with _freeing_shuffles(spark):
         df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tidy(work: Work) -> Work:
+    """The same work, before and after which freed memory goes back to the system.
+
+    Executors keep their Python workers for later steps, which would add what they need
+    to what earlier ones have left behind.
+    """
+
+    def trim() -> None:
+        pa.default_memory_pool().release_unused()
+        if release := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not in every C library
+            release(0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trim()
+        yield from work(batches)
+        trim()
+
+    return run
