@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.tables import tidy
+
 #: Items are matched in blocks of about this many characters, which bounds what is broadcast.
 _BLOCK_CHARS = 1 << 20
 
@@ -139,5 +141,5 @@ def benchmark_matches(
         items = [Item(i, t, max(0, min(int(error_rate * len(t)), len(t) // min_piece - 1))) for i, t in items if len(t) >= min_chars]
         if items:
             shared = spark.sparkContext.broadcast(items)
-            found = found.union(docs.mapInArrow(_search(shared), "id long, item_id long, edits long, end long"))
+            found = found.union(docs.mapInArrow(tidy(_search(shared)), "id long, item_id long, edits long, end long"))
     return found.withColumnRenamed("id", id_col)

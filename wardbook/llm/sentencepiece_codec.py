@@ -14,17 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from wardbook.llm.tables import tidy
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Regex, Tokenizer, models, normalizers
 
+from wardbook.llm.tables import tidy
+
 _MARK = "▁"
 _WORD = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A task forgets its words when it knows more than this.
 _KEPT_WORDS = 300_000
+#: Words encoded in one call, as each takes about a kilobyte until it ends.
+_WORDS_AT_ONCE = 4096
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -81,9 +83,11 @@ class Codec:
             split.append(_WORD.findall(text) if self._apart else [text] * bool(text))
         if len(self._known) > _KEPT_WORDS:
             self._known.clear()
-        if new := list({word for words in split for word in words if word not in self._known}):
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._known |= {word: np.array(e.ids, np.int32).tobytes() for word, e in zip(new, found, strict=True)}
+        new = list({word for words in split for word in words if word not in self._known})
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            words = new[start : start + _WORDS_AT_ONCE]
+            found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            self._known |= {word: np.array(e.ids, np.int32).tobytes() for word, e in zip(words, found, strict=True)}
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
