@@ -33,8 +33,8 @@ from wardbook.llm.words import sequence_hashes, word_hashes
 
 #: Shingles counted together, and the most common shingles that the order knows (12 MB).
 _COUNTED, _KNOWN = 1 << 21, 1 << 20
-#: Bits of a set's outline, in whole numbers of 64.
-_OUTLINE = 256
+#: Bits of a set's outline, in whole numbers of 64. Sets of over twice as many shingles are too full to be told apart.
+_OUTLINE = 2048
 
 
 def shingle_set(text: str | None, length: int) -> np.ndarray:
