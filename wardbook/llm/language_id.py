@@ -13,7 +13,6 @@ costs under all languages side by side.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ from wardbook.llm.tables import staged
 
 ORDER = 4
 _BLOCK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(text: str) -> Iterator[np.ndarray]:
@@ -82,7 +80,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The cheapest language and its probability if all are equally likely; ``und`` without a letter."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return "und", 0.0
         total = sum(self.bits(part).sum(axis=0, dtype=np.float64) for part in grams(text))
         best = int(np.argmin(total))
