@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.spans import joined, rank, with_matches
+from wardbook.llm.spans import bound, joined, rank, with_matches
 
 #: Countries by the length of their account numbers (IBAN), those that use them without being registered included.
 IBAN_COUNTRIES = {
@@ -106,12 +106,15 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = with_matches(texts, "_text", PATTERNS)
 
     def scored(kind: str) -> Column:
-        def score(span: Column) -> Column:
-            before = F.substring(F.col("_text"), F.greatest(F.lit(1), span["start"] + 1 - NEAR), F.least(span["start"], F.lit(NEAR)))
+        def score(text: Column, span: Column) -> Column:
+            # Taken by bytes, of which a character has at most four, since characters would be counted from the start of the text.
+            near = F.substring(text, F.greatest(F.lit(1), span["byte"] + 1 - 4 * NEAR), F.least(span["byte"], F.lit(4 * NEAR)))
+            before = F.right(near.cast("string"), F.lit(NEAR))
             bonus = F.when(before.rlike(rf"(?i)\b(?:{CONTEXT[kind]})"), CONTEXT_BONUS).otherwise(0.0)
             return span.withField("score", F.least(F.lit(1.0), F.lit(SCORES[kind]) + bonus))
 
-        spans = F.transform(F.filter(kind, lambda span: _valid(kind, span["value"])), score)
+        valid = F.filter(kind, lambda span: _valid(kind, span["value"]))
+        spans = bound(F.col("_text").cast("binary"), lambda text: F.transform(valid, lambda span: score(text, span)))
         return spans if kind in CERTAIN else F.filter(spans, lambda span: span["score"] >= LEAST_SCORE)
 
     return found.select(F.col("_id").alias(id_col), *[scored(kind).alias(kind) for kind in KINDS])

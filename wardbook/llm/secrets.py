@@ -24,8 +24,11 @@ PATTERNS = {
     "assign": _ASSIGNED + r"[A-Za-z0-9+/_.=-]+",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "entropy": r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{20,}+",
 }
+#: Stands for assigned credentials where other strings are searched: a code point that is never a character.
+_TAKEN = "\uffff"
+#: Whole strings only, also where a credential starts within one.
+CANDIDATES = {"entropy": rf"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{{20,}}+(?!{_TAKEN})"}
 #: Bits per character from which a window looks random: hexadecimal digits, and digits with lower case, upper case or both.
 HEX_BITS, LOWER_BITS, UPPER_BITS, MIXED_BITS, WINDOW = 3.0, 3.5, 3.4, 3.9, 20
 #: Identifiers and encodings that are public: UUIDs, alphabets and counting digits.
@@ -37,7 +40,7 @@ NAMES, PATH = rf"^{_NAMES}", rf"^(?=/|(?:[^/]*+/){{3}}){_NAMES}"
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` consecutive characters."""
+    """The highest Shannon entropy, in bits per character, of any ``window`` consecutive characters of an ASCII string."""
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
@@ -45,18 +48,18 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     def times(text: Column, char: Column) -> Column:
         return F.length(text) - F.length(F.replace(text, char, F.lit("")))
 
-    def step(state: Column, at: Column) -> Column:
-        enters, full = F.substring(value, at, F.lit(1)), at > window
-        before = F.substring(value, F.greatest(F.lit(1), at - window), F.least(at - 1, F.lit(window)))
-        leaves = F.substring(before, F.lit(1), F.lit(1))
-        held = F.when(full, F.substring(before, F.lit(2), F.lit(window))).otherwise(before)
-        gone, come = times(before, leaves), times(held, enters)
+    def step(state: Column, enters: Column) -> Column:
+        # The window travels with the state, so a step costs the same wherever it is in the string.
+        full = F.length(state["held"]) == window
+        leaves = F.substring(state["held"], 1, 1)
+        held = F.when(full, F.substring(state["held"], 2, window)).otherwise(state["held"])
+        gone, come = times(state["held"], leaves), times(held, enters)
         total = state["total"] + F.when(full, weight(gone - 1) - weight(gone)).otherwise(0.0) + weight(come + 1) - weight(come)
-        bits = F.when(at >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+        bits = F.when(F.length(held) == window - 1, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"), F.concat(held, enters).alias("held"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit("").alias("held"))
+    return F.aggregate(F.regexp_extract_all(value, F.lit("."), F.lit(0)), start, step, lambda state: state["best"])
 
 
 def _random(value: Column) -> Column:
@@ -75,11 +78,17 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
     found = with_matches(texts, "_text", PATTERNS)
-    long = F.filter("assign", lambda s: F.length(F.regexp_replace(s["value"], "^" + _ASSIGNED, "")) >= 12)
-    found = found.withColumn("assign", long)
-    known = F.concat("assign", "access", "hex")
-    free = F.filter("entropy", lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    found = found.withColumn("entropy", F.filter(free, lambda s: _random(s["value"])))
+
+    def long(span: Column) -> Column:
+        return F.length(F.regexp_replace(span["value"], "^" + _ASSIGNED, "")) >= 12
+
+    hidden = F.transform("assign", lambda s: F.when(long(s), F.repeat(F.lit(_TAKEN), F.length(s["value"]))).otherwise(s["value"]))
+    rest = F.zip_with(F.split("_text", PATTERNS["assign"], -1), hidden, lambda before, value: F.concat(before, F.coalesce(value, F.lit(""))))
+    found = found.withColumn("_rest", F.when(F.size("assign") > 0, F.array_join(rest, "")).otherwise(F.col("_text")))
+    found = with_matches(found.withColumn("assign", F.filter("assign", long)), "_rest", CANDIDATES)
+    # Other known forms lie within one string, as they consist of its characters.
+    known = "|".join(PATTERNS[kind] for kind in ("access", "hex"))
+    found = found.withColumn("entropy", F.filter("entropy", lambda s: ~s["value"].rlike(known) & _random(s["value"])))
     return found.select(F.col("_id").alias(id_col), *KINDS)
 
 
