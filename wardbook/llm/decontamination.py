@@ -26,6 +26,8 @@ class Item(NamedTuple):
     item_id: int
     text: str
     budget: int
+    #: Whether it counts only where no letter or digit adjoins.
+    alone: bool = False
 
 
 def plain(text: str | None) -> str:
@@ -72,6 +74,8 @@ def matches(text: str, automaton, items: list[Item]) -> dict[int, tuple[int, int
             if found.get(number, (1,))[0] == 0 or (number, start) in tried:
                 continue
             tried.add((number, start))
+            if item.alone and (text[max(0, start - 1) : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                continue
             low = max(0, start - item.budget)
             edits, at = best_match(item.text, text[low : start + len(item.text) + item.budget])
             if edits <= item.budget:
@@ -113,7 +117,7 @@ def benchmark_matches(
     text_col: str = "text",
     error_rate: float = 0.05,
     min_piece: int = 12,
-    min_chars: int = 24,
+    short: int = 24,
 ) -> DataFrame:
     """Every benchmark item that a text contains, up to a share of edited characters.
 
@@ -122,10 +126,11 @@ def benchmark_matches(
     text after the best match. Case and runs of white space don't count.
 
     An item's budget is ``error_rate`` of its length, less where pieces would be
-    shorter than ``min_piece`` characters. Items under ``min_chars`` characters,
-    null ones included, occur anywhere by chance and are left out. A null text
-    contains nothing. Rows without an id are reported with a null id; repeated
-    rows are reported each. Other columns of both tables are ignored.
+    shorter than ``min_piece`` characters. Items under ``short`` characters are found
+    only without edits and as whole words, since they would be part of other words by
+    chance. Null and blank items are in no text. A null text contains nothing. Rows
+    without an id are reported with a null id; repeated rows are reported each. Other
+    columns of both tables are ignored.
 
     Items go to the tasks in blocks of bounded size, each with a pass of its own
     over the texts.
@@ -138,7 +143,11 @@ def benchmark_matches(
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         items = [(row.item_id, plain(row.text)) for row in part]
-        items = [Item(i, t, max(0, min(int(error_rate * len(t)), len(t) // min_piece - 1))) for i, t in items if len(t) >= min_chars]
+        items = [
+            Item(i, t, 0 if len(t) < short else max(0, min(int(error_rate * len(t)), len(t) // min_piece - 1)), len(t) < short)
+            for i, t in items
+            if t
+        ]
         if items:
             shared = spark.sparkContext.broadcast(items)
             found = found.union(docs.mapInArrow(tidy(_search(shared)), "id long, item_id long, edits long, end long"))
