@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from wardbook.llm.training_order import training_order, write_shards
 from wardbook.llm.toxicity import toxicity, toxicity_model
 from wardbook.session import shared_root
 
+#: Shards are written in so many rounds, as each needs disk space for shuffling its own sequences only.
+_SHARD_ROUNDS = 4
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -84,7 +88,8 @@ def shuffled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences in a shuffled training order, written to a new folder: one row per shard file."""
     ordered = training_order(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), key=20)
     folder = f"{shared_root(spark)}/corpus/shards-{uuid4().hex}"
-    written = staged(write_shards(ordered, folder), "shard-files")
+    rounds = [ordered.where(F.col("shard") % _SHARD_ROUNDS == i) for i in range(_SHARD_ROUNDS)]
+    written = reduce(DataFrame.union, [staged(write_shards(part, folder), "shard-files") for part in rounds])
     return written.withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
 
 

@@ -115,7 +115,7 @@ def training_order(
     def slot(number: pd.Series) -> pd.Series:
         return pd.Series(feistel(number.to_numpy(), size, key))
 
-    placed = packed.join(F.broadcast(tasks), "task").withColumn("slot", slot(F.col("first") + F.col("at")))
+    placed = packed.join(tasks, "task").withColumn("slot", slot(F.col("first") + F.col("at")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
     placed = placed.repartitionById(max(1, -(-size // shard_sequences)), F.col("shard")).sortWithinPartitions("slot")
     return placed.select("shard", "slot", "n_tokens", "tokens")
