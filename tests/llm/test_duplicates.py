@@ -6,9 +6,8 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from wardbook.llm.exact_dedup import exact_duplicates, integer_name
+from wardbook.llm.exact_dedup import exact_duplicates
 from wardbook.llm.jaccard_join import near_duplicates, outline
 from wardbook.llm.substring_dedup import repeated_passages
 
@@ -50,13 +49,11 @@ def test_exact_duplicates_match_grouping_by_text(table):
             assert (found[i].keep_id, found[i].group_size, found[i].kept, found[i].text_sha256) == expected
 
 
-def test_names_that_clash_are_drawn_again(table):
-    def weak(seed, *content):
-        """All contents share a name until the third seed."""
-        return integer_name(seed, *content) if seed > 1 else F.lit(1).cast("decimal(38,0)")
-
-    rows = exact_duplicates(table(["a" * 50, "b" * 50, "a" * 50]), block_bytes=16, name=weak).collect()
-    assert {row.doc_id: row.keep_id for row in rows} == {0: 0, 1: 1, 2: 0}
+def test_texts_that_differ_in_one_block_or_only_in_length(table):
+    texts = ["a" * 48, "a" * 64, "a" * 47 + "b", "a" * 48, "a" * 16, "a" * 32, "a" * 64, "b" + "a" * 63]
+    rows = exact_duplicates(table(texts), block_bytes=16).collect()
+    assert {row.doc_id: row.keep_id for row in rows} == {0: 0, 1: 1, 2: 2, 3: 0, 4: 4, 5: 5, 6: 1, 7: 7}
+    assert exact_duplicates(table(texts).where("doc_id < 0")).count() == 0
 
 
 @pytest.mark.parametrize("make", [corpus, edited_copies])

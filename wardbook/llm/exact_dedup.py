@@ -1,20 +1,19 @@
 """Exact duplicates by deterministic naming of text blocks.
 
-Each text is cut into blocks of fixed size and every distinct block gets an
-integer name. Adjacent names are then paired and the distinct pairs named in the
-same way, level by level, until one name stands for the whole text. Equal texts
-end with equal names and different texts with different ones: a level's names
-are accepted only after a grouping of all its distinct contents has shown that
-no two of them share a name.
-
-Only distinct contents are shuffled for that proof, combined before the shuffle,
-so a group of copies of any size costs one row per task. Names are functions of
-the content, hence no join back to the documents is needed at any level.
+Each text is cut into blocks of fixed size. The distinct blocks are sorted, and a
+block's place in that order is its integer name. Adjacent names are then paired and
+the distinct pairs sorted and numbered in the same way, level by level, until one
+name stands for the whole text. Equal texts end with equal names and different
+texts with different ones.
+
+Only distinct contents are sorted, combined before the shuffle, so a group of copies
+of any size costs one row per task. A block's name is looked up by its SHA-256
+digest, so texts themselves are never joined.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +29,14 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), _SPACE_RUN, " ")
 
 
-def integer_name(seed: int, *content: Column) -> Column:
-    """An integer of up to 125 bits drawn from the content under ``seed``."""
-    high, low = (F.xxhash64(F.lit(2 * seed + i), *content) for i in range(2))
-    wide = high.cast("decimal(38,0)") * F.lit(2**62).cast("decimal(19,0)")
-    return (wide + low.bitwiseAND(F.lit(2**62 - 1))).cast("decimal(38,0)")
+def _numbered(contents: DataFrame, label: str) -> DataFrame:
+    """The distinct rows of ``contents`` with integers in ``_name`` that ascend in their sorted order."""
+    distinct = staged(contents.distinct(), f"distinct-{label}")
+    ordered = distinct.repartitionByRange(*distinct.columns).sortWithinPartitions(*distinct.columns)
+    return ordered.withColumn("_name", F.monotonically_increasing_id())
 
 
-def settled_seed(contents: DataFrame, name=integer_name) -> int:
-    """The first seed under which all distinct rows of ``contents`` have names of their own."""
-    columns = [F.col(c) for c in contents.columns]
-    for seed in count():
-        named = contents.select(name(seed, *columns).alias("_name"), *columns).distinct()
-        if named.groupBy("_name").count().where("count > 1").isEmpty():
-            return seed
-
-
-def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16384, name=integer_name
-) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16384) -> DataFrame:
     """Which rows hold the same text, white space runs counted as one space.
 
     Returns one row per input row: the id, ``keep_id`` (smallest id with that
@@ -65,21 +53,24 @@ def exact_duplicates(
     blocks = F.transform(
         F.sequence(F.lit(0), last), lambda i: F.substring(F.col("_bytes"), i * block_bytes + 1, F.lit(block_bytes))
     )
-    seed = settled_seed(text.select(F.explode(blocks).alias("_block")), name)
-    level = staged(
-        text.select(
-            "_id",
-            F.sha2("_bytes", 256).alias("text_sha256"),
-            F.transform(blocks, lambda block: name(seed, block)).alias("_names"),
-            F.lit(0).alias("_level"),
-        ),
-        "block-names",
+    names = _numbered(text.select(F.explode(blocks).alias("_block")), "blocks")
+    names = staged(names.select(F.sha2("_block", 256).alias("_digest"), "_name"), "block-names")
+
+    row = ["_row", "_id", "text_sha256"]
+    texts = text.select(
+        F.monotonically_increasing_id().alias("_row"),
+        "_id",
+        F.sha2("_bytes", 256).alias("text_sha256"),
+        F.transform(blocks, lambda block: F.sha2(block, 256)).alias("_digests"),
     )
-    while (longest := level.agg(F.max(F.size("_names"))).first()[0] or 0) > 1:
-        level = staged(_next_level(level, name), f"pair-names-{longest}")
-
-    root = ["_level", "_root"]
-    level = level.select("_id", "text_sha256", "_level", F.col("_names")[0].alias("_root"))
+    cut = texts.select(*row, F.size("_digests").alias("_parts"), F.posexplode("_digests").alias("_at", "_digest"))
+    level = staged(cut.join(names, "_digest").select(*row, "_parts", "_at", "_name"), "named-blocks")
+    root = ["_level", "_name"]
+    ended = [_ended(level, 0)]
+    while not (open_ := level.where("_parts > 1")).isEmpty():
+        level = _next_level(open_, row, f"pairs-{len(ended)}")
+        ended.append(_ended(level, len(ended)))
+    level = reduce(DataFrame.union, ended)
     groups = level.groupBy(*root).agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     groups = staged(groups.where("group_size > 1"), "copy-groups")
     alone = F.col("group_size").isNull()
@@ -93,19 +84,19 @@ def exact_duplicates(
     )
 
 
-def _next_level(level: DataFrame, name) -> DataFrame:
-    """Pair adjacent names and name the pairs; texts that have one name are done."""
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size("_names") - 1) / 2).cast("int")),
-        lambda i: F.struct(
-            F.get(F.col("_names"), i * 2).alias("left"),
-            F.coalesce(F.get(F.col("_names"), i * 2 + 1), F.lit(0).cast("decimal(38,0)")).alias("right"),
-            F.get(F.col("_names"), i * 2 + 1).isNull().alias("odd"),
-        ),
-    )
-    open_ = F.size("_names") > 1
-    seed = settled_seed(level.where(open_).select(F.inline(pairs)), name)
-    named = F.transform(pairs, lambda p: name(seed, p["left"], p["right"], p["odd"]))
-    return level.withColumns(
-        {"_names": F.when(open_, named).otherwise(F.col("_names")), "_level": F.col("_level") + open_.cast("int")}
+def _ended(level: DataFrame, number: int) -> DataFrame:
+    """The texts that one name stands for at this level."""
+    return level.where("_parts = 1").select("_id", "text_sha256", F.lit(number).alias("_level"), "_name")
+
+
+def _next_level(level: DataFrame, row: list[str], label: str) -> DataFrame:
+    """Pair each text's adjacent names and name the pairs; a last name without a neighbour is paired with -1."""
+    second = F.col("_at").bitwiseAND(F.lit(1)) == 1
+    pairs = level.groupBy(*row, "_parts", F.shiftright("_at", 1).alias("_at")).agg(
+        F.max(F.when(~second, F.col("_name"))).alias("_left"),
+        F.coalesce(F.max(F.when(second, F.col("_name"))), F.lit(-1).cast("long")).alias("_right"),
     )
+    pairs = staged(pairs, label)
+    names = staged(_numbered(pairs.select("_left", "_right"), label), f"names-{label}")
+    parts = F.shiftright(F.col("_parts") + 1, 1).alias("_parts")
+    return staged(pairs.join(names, ["_left", "_right"]).select(*row, parts, "_at", "_name"), f"named-{label}")
