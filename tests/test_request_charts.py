@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import normalised
-from wardbook import jobs
+from wardbook import jobs, session
 from wardbook.operators.running import running_totals
-from wardbook.plans import billing, dashboard
+from wardbook.plans import billing, dashboard, request_charts
 from wardbook.plans.filters import DashboardFilters
 from wardbook.plans.request_charts import charts_per_request
 
@@ -66,6 +68,39 @@ def test_charts_equal_those_of_each_request_alone(spark, encounters):
         assert normalised(found[request_id]) == wanted, request_id
 
 
+def test_stored_tables_stay_smaller_than_the_encounters(spark, encounters, scratch, monkeypatch):
+    # One request for each way to leave filters out, so every encounter counts for many of them.
+    values = ("Cancer", "Urgent", "Orrin Shield", "Male")
+    asked = [(kind, True, None, dt.date(2023, 2, 3), *[v if kind >> i & 1 else None for i, v in enumerate(values)]) for kind in range(16)]
+    monkeypatch.setattr(session, "shared_root", lambda spark: scratch)
+    charts_per_request(spark.createDataFrame(asked, REQUEST), encounters).collect()
+    stored = {path: spark.read.parquet(path).count() for path in glob(f"{scratch}/wardbook/*/run-*")}
+    assert stored and max(stored.values()) < encounters.count(), stored
+
+
+def test_facilities_and_bills_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(request_charts, "_blocks", lambda encounters: 3)
+    # Made-up encounters with many ties between facilities and equal bills.
+    day = lambda i: dt.date(2021, 1, 1) + dt.timedelta(days=i * 37 % 200)
+    rows = [(day(i), "Asthma", ("Urgent", "Elective")[i % 2], "A", "Male", f"h{i * i % 23:02}", float(i * 7 % 50), 1) for i in range(600)]
+    columns = "admission_date date, condition_name string, admission_type string, insurance_provider string, gender string, hospital_name string, billing_amount double, billing_is_valid int"
+    encounters = spark.createDataFrame(rows, columns)
+    asked = [(i, True, day(i), day(i) + dt.timedelta(days=i * 5), None, (None, "Urgent")[i % 2], None, None) for i in range(20)]
+    requests, questions, selections = request_charts.questions_of(spark.createDataFrame(asked, REQUEST))
+    request = dict(requests.select("question", "request_id").collect())
+    best, above = {}, {}
+    for question, name, n in request_charts.top_facilities(encounters, selections, questions, k=4).collect():
+        best.setdefault(request[question], set()).add((name, n))
+    means = questions.select("question", F.lit(21.0).alias("mean"))
+    for question, n in request_charts.bills_above(encounters, selections, questions, means).collect():
+        above[request[question]] = n
+    for i, _, first, last, _, kind, *_ in asked:
+        fits = [r for r in rows if first <= r[0] <= last and kind in (None, r[2])]
+        counts = Counter(r[5] for r in fits)
+        assert best.get(i, set()) == set(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:4])
+        assert above.get(i, 0) == sum(r[6] > 21 for r in fits)
+
+
 def test_months_of_a_request_sum_to_its_headline_count(spark, data_root):
     path = f"{data_root}/sf0.001"
     found = jobs.dashboard_per_filter_request(spark, path).where("block = 'monthly_admissions_trend' and measure = 'encounter_count'")
