@@ -1,14 +1,16 @@
 """SentencePiece encoding and decoding on the tokenizers library.
 
 The model file is parsed and its parts are rebuilt there: normaliser, word marker,
-scores or merges, and byte fallback. Words recur a lot, so each task encodes a
-word once, in batches over several threads, and keeps the ids of recent words.
+scores or merges, and byte fallback. Texts are encoded in runs of whole words: the
+work for a run grows faster than its length. Nothing is kept from one text to the next.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,9 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 from wardbook.llm.tables import tidy
 
 _MARK = "▁"
-_WORD = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
+#: About a thousand characters, up to the end of a word.
+_RUN = re.compile(f"(?s).{{1,1000}}{_MARK}*[^{_MARK}]*")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-#: A task forgets its words when it knows more than this.
-_KEPT_WORDS = 300_000
-#: Words encoded in one call, as each takes about a kilobyte until it ends.
-_WORDS_AT_ONCE = 4096
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -64,7 +63,6 @@ class Codec:
         self._normalizer = normalizers.Sequence(steps) if steps else None
         # Words can be encoded apart if no piece reaches into the next word.
         self._apart = not any(re.search(f"[^{_MARK}]{_MARK}", piece) for piece in usable)
-        self._known: dict[str, bytes] = {}
         self._bytes = [
             b"" if p.type == kinds.CONTROL else bytes.fromhex(_BYTE.fullmatch(p.piece)[1]) if p.type == kinds.BYTE
             else b" \xe2\x81\x87 " if p.type == kinds.UNKNOWN else p.piece.replace(_MARK, " ").encode()
@@ -75,20 +73,14 @@ class Codec:
         """The text as the model sees it, with spaces for word markers and without the one it adds in front."""
         return self._normalizer.normalize_str(text) if self._normalizer else text
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = []
-        for text in map(self.normalised, texts):
-            text = (self._prefix + text).replace(" ", _MARK) if text else ""
-            split.append(_WORD.findall(text) if self._apart else [text] * bool(text))
-        if len(self._known) > _KEPT_WORDS:
-            self._known.clear()
-        new = list({word for words in split for word in words if word not in self._known})
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            words = new[start : start + _WORDS_AT_ONCE]
-            found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self._known |= {word: np.array(e.ids, np.int32).tobytes() for word, e in zip(words, found, strict=True)}
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32) for words in split]
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of the text."""
+        text = self.normalised(text)
+        text = (self._prefix + text).replace(" ", _MARK) if text else ""
+        runs = _RUN.findall(text) if self._apart else [text] * bool(text)
+        parts = (runs[i : i + 64] for i in range(0, len(runs), 64))  # tokens take much memory until their call ends
+        found = (run.ids for part in parts for run in self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
+        return np.fromiter(chain.from_iterable(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; equals the normalised text if that was encoded."""
@@ -98,15 +90,16 @@ class Codec:
 
 def _encode(shared, verify: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core already
         codec = Codec(shared.value)
         original = SentencePieceProcessor(model_proto=shared.value) if verify else None
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 texts = [text or "" for text in part.column("text").to_pylist()]
-                ids = codec.encode(texts)
+                ids = [codec.encode(text) for text in texts]
                 restored = [codec.decode(i) == codec.normalised(t) for i, t in zip(ids, texts, strict=True)]
-                same = [np.array_equal(i, original.encode(t)) for i, t in zip(ids, texts, strict=True)] if verify else [None] * len(ids)
+                same = [np.array_equal(i, original.encode_as_numpy(t)) for i, t in zip(ids, texts, strict=True)] if verify else [None] * len(ids)
                 columns = [part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_()), pa.array(same, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "restored", "parity"])
 
