@@ -173,3 +173,14 @@ def test_column_expressions_are_built_once_per_application(spark):
     first = reuse(spark, ("test-key",), lambda: built.append(1) or F.col("x"))
     second = reuse(spark, ("test-key",), lambda: built.append(1) or F.col("y"))
     assert first is second and built == [1]
+
+
+def test_stored_lines_keep_their_text_only_if_rejected(spark):
+    gate = run_gate(lines(spark, [{}, {"age": " x "}, {"gender": None}]), catalog(spark))
+    stored = gate.persisted()
+    try:
+        assert stored.clean.collect() == gate.clean.collect()
+        assert stored.quarantine.collect() == gate.quarantine.collect()
+        assert {(r.reason, r.age) for r in stored.checked.collect() if r.reason is None} == {(None, None)}
+    finally:
+        stored.release()

@@ -219,7 +219,7 @@ def check_conditions(tagged: DataFrame, dimension: DataFrame) -> DataFrame:
     renamed, guard = reuse(tagged.sparkSession, ("check",), build)
     dim = dimension.select(*renamed)
     joined = tagged.join(dim, tagged["_condition_name"] == dim["_dim_name"], "left")
-    return joined.where(guard)
+    return joined.where(guard).drop("_dim_name")
 
 
 def _clean_columns() -> list[Column]:
@@ -258,12 +258,18 @@ class Gate:
     tagged: DataFrame
     dimension: DataFrame
     checked: DataFrame
+    stored: DataFrame | None = None
 
     def persisted(self) -> Gate:
-        return Gate(self.tagged, self.dimension, self.checked.persist(StorageLevel.MEMORY_AND_DISK))
+        """The same gate over stored lines, of which only rejected ones keep their text as read."""
+        others = [c for c in self.checked.columns if c not in KEPT_RAW_COLUMNS]
+        as_read = F.when(F.col("reason").isNotNull(), F.struct(*KEPT_RAW_COLUMNS)).alias("_as_read")
+        stored = self.checked.select(*others, as_read).persist(StorageLevel.MEMORY_AND_DISK)
+        return Gate(self.tagged, self.dimension, stored.select(*others, "_as_read.*"), stored)
 
     def release(self) -> None:
-        self.checked.unpersist()
+        if self.stored is not None:
+            self.stored.unpersist()
 
     @property
     def clean(self) -> DataFrame:

@@ -163,7 +163,8 @@ def load_encounters(
             clean = clean.dropDuplicates(list(RETAINED_COLUMNS))
             loaded = clean.count()
             report["exact_duplicates_dropped"] = report["kept_rows"] - loaded
-        # the gated lines are persisted already
+        # the gated lines are persisted already; numbering stores every column that it is given
+        clean = clean.drop("condition_name", "condition_category")
         write_encounters(encounter_table(with_encounter_ids(clean, cache_input=False)), out_dir)
         gate.quarantine.write.mode("overwrite").parquet(table_path(out_dir, QUARANTINE))
     finally:
