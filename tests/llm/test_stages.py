@@ -1,6 +1,9 @@
 """Pipeline stages on documents whose ids are missing or repeated."""
 
+import pyarrow as pa
+
 from wardbook.llm import stages
+from wardbook.llm.tables import staged
 
 ITEM = "The quick brown fox jumps over the lazy dog while seven wizards boil a cup of tea."
 
@@ -33,3 +36,16 @@ def test_toxic_texts_are_dropped_row_by_row(spark, scratch):
     found = kept(stages.without_toxic, spark, [*texts, ("a grumblor", None), ("a neighbour", None), ("a neighbour", 1)], scratch)
     assert [row for row in found if row[0].startswith("a ")] == [("a neighbour", 1), ("a neighbour", None)]
     assert not any("grumblor" in text for text, _ in found)
+
+
+def test_python_workers_get_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    found = [row.n for row in staged(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long"), "sizes").collect()]
+    assert sum(found) == 5000
+    assert max(found) <= 1000
+    assert spark.conf.get(setting) == before

@@ -79,4 +79,4 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document."""
-    return encoded(docs, tokenizer_file("piece_bpe_32k.model"))
+    return staged(encoded(docs, tokenizer_file("piece_bpe_32k.model")), "token-ids")

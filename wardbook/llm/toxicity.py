@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.tables import tidy
 from wardbook.llm.words import word_blocks
 
 #: Letters of a subsequence, the widest span it may have, and the weight of each letter skipped.
@@ -233,5 +234,5 @@ def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = docs.mapInArrow(_score(shared), f"id {docs.schema['id'].dataType.simpleString()}, score double")
+    found = docs.mapInArrow(tidy(_score(shared)), f"id {docs.schema['id'].dataType.simpleString()}, score double")
     return found.withColumnRenamed("id", id_col)
